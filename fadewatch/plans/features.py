@@ -382,3 +382,14 @@ LABEL_COLUMNS = ("account_id", "snapshot_date", "customer_tx_count_90d", "future
 
 def feature_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> FeaturePlan:
     return FeaturePlan(BankTables(spark, data_dir), settings)
+
+
+def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The feature table as a stored table (built once per data folder and code
+    version, partitioned by split and snapshot), for the jobs that consume it."""
+    from fadewatch.sources.store import TableStore
+
+    store = TableStore(spark, data_dir)
+    stored = store.cached("feature_dataset", lambda: feature_plan(spark, data_dir, settings).dataset,
+                          partition_by=("split", "snapshot_date"))
+    return stored.select(*ID_COLUMNS, *FEATURES)

@@ -28,9 +28,27 @@ def _root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """Digest of this package's source, so stored intermediate results are
+    never reused by a different version of the code that derives them."""
+    if not _CODE_VERSION:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        h = hashlib.sha1()
+        for folder, _, files in sorted(os.walk(root)):
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    with open(os.path.join(folder, f), "rb") as fh:
+                        h.update(f.encode() + b"\0" + fh.read())
+        _CODE_VERSION.append(h.hexdigest()[:8])
+    return _CODE_VERSION[0]
+
+
 def scope_name(data_dir: str) -> str:
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    digest = hashlib.sha1((os.path.abspath(data_dir) + "|" + code_version()).encode()).hexdigest()[:10]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
     return f"{safe}-{digest}"
 
@@ -54,11 +72,17 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        """True when a completed write of ``name`` is present (its success marker)."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(marker))
+
+    def cached(self, name: str, build, partition_by: tuple = ()) -> DataFrame:
+        """The stored table ``name``, written from ``build()`` first if absent."""
+        if not self.exists(name):
+            self.write(build(), name, partition_by=partition_by)
+        return self.read(name)
 
     def read(self, name: str, producer: str | None = None) -> DataFrame:
         try:
