@@ -185,6 +185,7 @@ def _window_columns(bands: tuple[str, ...], w: str) -> list[Column]:
         "customer_amount": add([_zd(c) for c in b("c_sum")]),
     }
     cols = [out[m].alias(f"{m}_{w}") for m in TX_MEASURES + CUSTOMER_MEASURES]
+    cols.append(bal_n.cast("bigint").alias(f"balance_rows_{w}"))
     recency = fold(b("c_recency"), F.least)
     cols.append(F.greatest(F.coalesce(recency, F.lit(999)), F.lit(0)).cast("int").alias(f"recency_days_{w}"))
     return cols

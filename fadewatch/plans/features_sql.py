@@ -140,7 +140,8 @@ windows(wname, a, e) AS (VALUES {_WINDOW_VALUES}),
 win_long AS (
     SELECT r.account_id, r.snapshot_date, w.wname,
            {", ".join(f"{expr} AS {name}" for name, expr in _MEASURES)},
-           {RECENCY_SQL} AS recency
+           {RECENCY_SQL} AS recency,
+           CAST(COUNT(b.balance) AS BIGINT) AS balance_rows
     FROM rows r CROSS JOIN windows w
     LEFT JOIN b ON b.account_id = r.account_id AND b.d >= r.snapshot_date - w.a AND b.d < r.snapshot_date - w.e
     GROUP BY r.account_id, r.snapshot_date, w.wname
@@ -179,9 +180,11 @@ feature_dataset AS MATERIALIZED (
 """
 
 
-def with_features(select_sql: str) -> str:
-    """A statement over the feature CTEs (``feature_dataset``, ``labels``, ``static`` ...)."""
-    return f"WITH {FEATURE_CTES}\n{select_sql}"
+def with_features(select_sql: str, extra_ctes: str = "") -> str:
+    """A statement over the feature CTEs (``feature_dataset``, ``labels``, ``static`` ...)
+    and optional further CTEs."""
+    more = f", {extra_ctes}" if extra_ctes else ""
+    return f"WITH {FEATURE_CTES}{more}\n{select_sql}"
 
 
 SNAPSHOT_GRID_SQL = """

@@ -170,3 +170,30 @@ def parse_compact_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded calendar values of account, loan and card dates."""
     return parsed_compact_dates(BankTables(spark, data_dir))
 
+
+
+def house_account(trans: DataFrame) -> int | None:
+    """The account with the most stored bookings (ties: smaller id)."""
+    row = trans.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).orderBy(
+        F.col("n").desc(), F.col("account_id")).first()
+    return None if row is None else row["account_id"]
+
+
+def account_bookings_lookup_job(spark: SparkSession, data_dir: str, account_id: int | None = None,
+                                from_date=None, to_date=None) -> DataFrame:
+    """Bookings of one account in ``[from_date, to_date)`` read through the stored
+    lookup layout (default: the house account, first quarter of 1998)."""
+    import datetime as dt
+
+    from fadewatch.sources.layout import lookup_bookings
+
+    store = TableStore(spark, data_dir)
+    if not store.exists("distinct_bookings"):
+        distinct_bookings_job(spark, data_dir)
+    if account_id is None:
+        account_id = house_account(BankTables(spark, data_dir).trans)
+    from_date = from_date or dt.date(1998, 1, 1)
+    to_date = to_date or dt.date(1998, 4, 1)
+    rows = lookup_bookings(store, "distinct_bookings", -1 if account_id is None else account_id, from_date, to_date,
+                           producer="distinct_bookings")
+    return rows.select("trans_id", "booking_date", "type", "operation", "amount", "balance", "k_symbol")
