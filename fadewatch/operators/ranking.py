@@ -64,6 +64,24 @@ def average_precision(scored: DataFrame, label: str = "target_disengaged", score
     )
 
 
+def average_precision_by(scored: DataFrame, by: tuple[str, ...], label: str = "target_disengaged",
+                         score: str = "score", rows_per_bucket: int | None = None) -> DataFrame:
+    """Average precision per group of ``by`` columns (one pass over all groups)."""
+    counts = scored.groupBy(*by, score).agg(
+        F.count_if(F.col(label) == 1).cast("long").alias("_pos"),
+        F.count_if(F.col(label) != 1).cast("long").alias("_neg"),
+    )
+    ordered = running_totals(counts, [OrderKey(score, descending=True)],
+                             {"_tp": F.col("_pos"), "_seen": F.col("_pos") + F.col("_neg")},
+                             partition_by=by, rows_per_bucket=rows_per_bucket)
+    agg = ordered.groupBy(*by).agg(
+        F.sum("_pos").alias("positives"),
+        F.sum(F.col("_pos").cast("double") * F.col("_tp").cast("double") / F.col("_seen").cast("double")).alias("_s"),
+    )
+    return agg.select(*by, F.when(F.col("positives") > 0, F.col("_s") / F.col("positives").cast("double"))
+                      .alias("average_precision"))
+
+
 def targeted_rows(n: int, fraction: float) -> int:
     """Contacts at a depth: max(1, ceil(n * fraction)) in double precision."""
     return max(1, math.ceil(n * fraction))
