@@ -109,9 +109,11 @@ def running_totals(df: DataFrame, order: list[OrderKey], values: dict[str, Colum
     ranked = with_bucket.select("*", *cols)
 
     if partition_by:
-        # Group base = global running total just before the group's first row.
+        # Group base = global running total just before the group's first row
+        # (the row with the smallest global position; values may be negative).
+        first = F.col("_c__row_number")
         firsts = ranked.groupBy(*partition_by).agg(
-            *[F.min(F.col(f"_c_{n}") - F.col(f"_v_{n}")).alias(f"_b_{n}") for n in vals])
+            *[F.min_by(F.col(f"_c_{n}") - F.col(f"_v_{n}"), first).alias(f"_b_{n}") for n in vals])
         ranked = ranked.join(firsts, list(partition_by), "inner")
         out = [(F.col(f"_c_{n}") - F.col(f"_b_{n}")).alias(n) for n in vals]
     else:
