@@ -86,3 +86,37 @@ def test_daily_totals_update_earlier_days(spark):
     batches = spark.read.parquet(updates).select("batch_id").distinct().count()
     assert batches >= 3
     assert current_days(spark, updates).where(F.col("bookings") > 1).count() >= 1
+
+
+def test_labels_from_several_late_deliveries_equal_single_delivery(spark, data_root):
+    """The odd bookings, delivered as four date-ordered files in which each file
+    repeats rows of the one before and carries bookings held back from its last
+    20 days, publish the same labels as one delivery of the whole table."""
+    import pandas as pd
+
+    from fadewatch.streaming.maturation import label_maturation_stream_job, publish_labels
+
+    odd = os.path.join(data_root, "odd")
+    trans = pq.read_table(os.path.join(odd, "trans.parquet")).to_pandas()
+    day = pd.to_datetime(trans["date"].astype(int).astype(str).str.zfill(6).radd("19"), format="%Y%m%d")
+    cuts = day.quantile([0.25, 0.5, 0.75]).tolist()
+    part = sum((day > c).astype(int) for c in cuts)
+    ends = [day[part == k].max() for k in range(4)]
+    held = (part < 3) & (day > part.map(lambda k: ends[k] - pd.Timedelta(days=20))) & (trans["trans_id"] % 5 == 0)
+    delivery = part.where(~held, part + 1)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    arrow_schema = pq.read_schema(os.path.join(odd, "trans.parquet"))
+    for k in range(4):
+        rows = trans[delivery == k]
+        if k:
+            rows = pd.concat([rows, trans[delivery == k - 1].head(200)])
+        pq.write_table(pa.Table.from_pandas(rows, schema=arrow_schema, preserve_index=False),
+                       os.path.join(source, f"trans_{k}.parquet"))
+    pub = publish_labels(spark, source, os.path.join(work, "labels"), os.path.join(work, "ckpt"),
+                         max_files_per_trigger=1)
+    streamed = pub.table()
+    single = label_maturation_stream_job(spark, odd)
+    assert streamed.count() == single.count()
+    assert streamed.exceptAll(single).count() == 0 and single.exceptAll(streamed).count() == 0
