@@ -350,8 +350,20 @@ class FeaturePlan:
 
     @property
     def windows(self) -> DataFrame:
+        """Window features per (account, snapshot), stored once per data folder
+        and settings: the labels use them twice (each row and its snapshot's
+        median), and without a stored copy each use would rescan and reshuffle
+        the bookings."""
         if self._windows is None:
-            self._windows = add_derived(window_features(band_activity(self.bookings, self.settings)))
+            import hashlib
+
+            from fadewatch.sources.store import TableStore
+
+            digest = hashlib.sha1(repr(self.settings).encode()).hexdigest()[:8]
+            store = TableStore(self.tables.spark, self.tables.data_dir)
+            self._windows = store.cached(
+                f"window_aggregates-{digest}",
+                lambda: add_derived(window_features(band_activity(self.bookings, self.settings))))
         return self._windows
 
     @property
