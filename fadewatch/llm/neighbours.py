@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from fadewatch.llm.tables import stored
 
-TREES = 6
+TREES = 10
 #: Rows that a leaf is meant for.  A leaf that gets over four times as many is split among several tasks.
 LEAF_ROWS = 512
-#: Leaves that a query visits.
-PROBES = 48
+#: Leaves that a query visits, as a multiple of one tree's leaves.  Vectors without any
+#: structure need this many for a recall of 0.9; clustered ones need far fewer.
+VISITED = 0.6
+LEAST_VISITED = 32
 #: Vectors that the trees are fitted on, at most.
 SAMPLE_ROWS = 50_000
 MOST_LEVELS = 12
@@ -77,16 +79,16 @@ class Forest:
 
 
 def usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """``id, v``: vectors as doubles, without those that are null, zero, or hold null or non-finite components."""
+    """``id, v``: the vectors without those that are null, zero, or hold null or non-finite components."""
     v = F.col(vector).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col(id_column).isNotNull() & finite & F.exists(v, lambda x: x != 0)).select(
-        F.col(id_column).cast("long").alias("id"), v.alias("v")
+        F.col(id_column).cast("long").alias("id"), F.col(vector).alias("v")
     )
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -96,7 +98,7 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, id_column: str, vector: str, k: int = 5,
-    probes: int = PROBES, sample_rows: int = SAMPLE_ROWS,
+    visited: float = VISITED, sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` rows of ``vectors`` found nearest to each row of ``queries``.
 
@@ -115,6 +117,7 @@ def nearest_neighbours(
     rows = rows.where(F.size("v") == size)
     asked = usable(queries, id_column, vector).where(F.size("v") == size)
     levels = min(MOST_LEVELS, max(0, math.ceil(math.log2(max(1, total) / LEAF_ROWS))))
+    probes = max(LEAST_VISITED, math.ceil(visited * (1 << levels)))
     share = min(1.0, sample_rows / max(1, total))
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))).orderBy("id").toPandas()
     known = unit(np.stack(sample.v).astype(float)) if len(sample) else np.zeros((0, size))
@@ -130,7 +133,7 @@ def nearest_neighbours(
 
         return run
 
-    schema = "leaf long, id long, v array<double>"
+    schema = f"leaf long, id long, v {dict(rows.dtypes)['v']}"
     index = stored(rows.mapInArrow(filed(lambda f, x: f.leaves(x)), schema), "leaves")
     parts = index.groupBy("leaf").agg(F.ceil(F.count("*") / (4 * LEAF_ROWS)).cast("int").alias("parts"))
     split = index.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
@@ -142,10 +145,10 @@ def nearest_neighbours(
         out = []
         if len(left) and len(right):
             right = right.sort_values("id")
-            ids, theirs = right.id.to_numpy(), unit(np.stack(right.v))
+            ids, theirs = right.id.to_numpy(), unit(np.stack(right.v).astype(float))
             for at in range(0, len(left), 256):
                 block = left.iloc[at : at + 256]
-                mine = unit(np.stack(block.v))
+                mine = unit(np.stack(block.v).astype(float))
                 for query, row, rough in zip(block.id.to_numpy(), mine, mine @ theirs.T, strict=True):
                     rough[ids == query] = -np.inf
                     # products of matrices round by position; near the cut, equal vectors must score the same

@@ -18,13 +18,14 @@ from fadewatch.llm.tables import read, remainder
 TOXIC_FROM = 0.7
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per document, and whether it exceeds a 512-token context."""
-    counts = token_counts.token_counts(read(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+    counts = token_counts.token_counts(read(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
@@ -46,16 +47,16 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fitted on the labelled documents outside the held-out third."""
-    known = read(spark, data_dir, "labels").where(remainder(F.col("doc_id"), 3) != 1)
-    return toxicity.fit(read(spark, data_dir, "documents"), known)
+    return toxicity.fit(documents, labels.where(remainder(F.col("doc_id"), 3) != 1))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic, with its number of significant passages."""
-    model = toxicity_model(spark, data_dir)
-    found = read(spark, data_dir, "documents").select("doc_id", toxicity.toxicity(spark, model, F.col("text")).alias("found"))
+    documents = read(spark, data_dir, "documents")
+    model = toxicity_model(documents, read(spark, data_dir, "labels"))
+    found = documents.select("doc_id", toxicity.toxicity(spark, model, F.col("text")).alias("found"))
     return found.select(
         "doc_id", (remainder(F.col("doc_id"), 3) == 1).alias("held_out"), "found.score",
         (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"), F.size("found.passages").alias("n_passages"),
@@ -64,7 +65,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents in 2,048-token training sequences."""
-    pieces = packing.pack(read(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))
+    pieces = packing.pack(read(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
