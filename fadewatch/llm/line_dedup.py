@@ -128,10 +128,11 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: int =
         "repeats",
     )
     unsettled = repeats.where("key is not null")
-    shared = (
+    shared = stored(
         unsettled.groupBy("key", "doc_id").agg(F.lit(1).alias("one"))
         .groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= min_documents),
+        "shared",
     )
     dropped = repeats.where("key is null").select("doc_id", "line").union(
         unsettled.join(shared, "key").where("doc_id <> keeper").select("doc_id", "line")
@@ -160,7 +161,8 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     ``n_dropped`` is replaced; null texts stay null.
     """
     found = bitmaps.select(F.col("doc_id").alias("_id"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
-    joined = documents.drop("n_dropped").join(found, F.col("doc_id") == F.col("_id"), "left")
+    # always a sort-merge join, so that the cost of a larger corpus follows from a smaller one
+    joined = documents.drop("n_dropped").join(found.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
     changed = F.when(F.col("_keep").isNotNull(), F.col("text"))
     return joined.withColumns({
         "text": F.coalesce(_kept(changed, "_keep"), "text"), "n_dropped": F.coalesce("_dropped", F.lit(0).cast("long")),

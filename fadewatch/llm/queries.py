@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadewatch.llm import decontamination, language, line_dedup, neighbours, packing, sharding, simhash, token_counts, toxicity
+from fadewatch.llm import decontamination, language, language_model, line_dedup, neighbours, packing, sharding, simhash, token_counts, toxicity
 from fadewatch.llm.tables import read, remainder
 
 #: Documents with this probability of being toxic count as toxic.
@@ -104,3 +104,11 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read(spark, data_dir, "embeddings")
     found = neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), "vec_id", "embedding", 5)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of those outside the held-out seventh."""
+    found = language_model.log_probabilities(read(spark, data_dir, "documents"), remainder(F.col("doc_id"), 7) != 2)
+    return found.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
