@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from fadewatch.llm.tables import stored
 
 #: Tokens of a chunk, unless a single text has more.
-CHUNK_TOKENS = 2_000_000
-#: Distinct n-grams of chunks that one partition of the tables gets on average.
-PART_KEYS = 2_000_000
+CHUNK_TOKENS = 1_000_000
+#: Tokens of the corpus for each partition of the tables.
+PART_KEYS = 1_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
@@ -37,12 +38,12 @@ WORDS, PAIRS = 0, 1
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Unsigned integers as byte planes, which Spark's own compression shrinks well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Unsigned integers as compressed byte planes; small ones take little room."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpack(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def discounts(of_count: np.ndarray) -> np.ndarray:
@@ -155,8 +156,7 @@ def ngram_counts(chunks: DataFrame, parts: int) -> DataFrame:
                 keys, counts = chunk.keys[kind][order], chunk.counts[kind][order]
                 for part, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
                     if a < b:  # differences of sorted keys have fewer bytes
-                        steps = np.r_[keys[a : a + 1], np.diff(keys[a:b])]
-                        out.append((row["chunk"], kind, part, pack(steps), pack(counts[a:b])))
+                        out.append((row["chunk"], kind, part, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
                 ["chunk", "kind", "part", "steps", "counts"],
@@ -195,8 +195,8 @@ def log_probabilities(documents: DataFrame, learned: Column) -> DataFrame:
     gives no rows.
     """
     chunks = stored(tokenize(documents, learned), "chunks")
-    keys = chunks.agg(F.sum(F.size("lengths")), F.sum(F.length("tokens"))).first()[1] or 0
-    parts = max(1, math.ceil(keys / 8 / PART_KEYS))
+    tokens = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
+    parts = max(1, math.ceil(tokens / PART_KEYS))
     counts = stored(ngram_counts(chunks, parts), "ngram-counts")
     stats = np.zeros((2, DISCOUNTED + 4), np.int64)
     for row in counts.where("chunk is null").select("kind", F.posexplode("of_count")).groupBy("kind", "pos").agg(F.sum("col").alias("n")).collect():
@@ -255,7 +255,7 @@ def log_probabilities(documents: DataFrame, learned: Column) -> DataFrame:
                 if used.any():
                     number = np.cumsum(used) - 1
                     out.append({
-                        "part": part, "chunk": row["chunk"], "histories": pack(chunk.hashes[which[used]]),
+                        "part": part, "chunk": row["chunk"], "histories": pack(np.diff(chunk.hashes[which[used]], prepend=np.uint64(0))),
                         "taken": taken[which[used]].astype("<f4").tobytes(), "lower": lower[which[used]].astype("<f4").tobytes(),
                         "needed": pack(number[at[entry] - a]), "needed_by": pack(need[entry] // len(words)), "times": pack(times[entry]),
                     })
@@ -276,7 +276,7 @@ def log_probabilities(documents: DataFrame, learned: Column) -> DataFrame:
     )), "scores")
 
     def backed_off(rows: pd.DataFrame) -> pd.DataFrame:
-        histories = [unpack(x) for x in rows.histories]
+        histories = [np.cumsum(unpack(x), dtype=np.uint64) for x in rows.histories]
         distinct, where = np.unique(np.concatenate(histories), return_inverse=True)
         taken, lower = (
             np.bincount(where, np.concatenate([np.frombuffer(x, "<f4") for x in rows[c]]), len(distinct)) for c in ("taken", "lower")
