@@ -66,7 +66,7 @@ class WordIds:
             stem = word[:-1] if word[-1] in ".," else word
             if LATIN.fullmatch(stem):
                 stems[word] = stem.lower()
-        new = list({s for s in stems.values() if s not in self.known} | (words - stems.keys()) | {".", ","} - self.known.keys())
+        new = list({s for s in (*stems.values(), ".", ",") if s not in self.known} | (words - stems.keys()))
         self.known.update(zip(new, self.encode(new), strict=True))
         for word, stem in stems.items():
             self.known[word] = self.known[stem] + (self.known[word[-1]] if word[-1] in ".," else b"")
@@ -77,7 +77,7 @@ class WordIds:
         words = text.split()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := set(words) - self.known.keys():
+        if new := {w for w in set(words) if w not in self.known}:
             self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
