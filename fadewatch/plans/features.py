@@ -36,9 +36,8 @@ BANDS = {"30d": (1, 30), "prev30d": (31, 60), "prevprev30d": (61, 90)}
 BAND_ORDER = ("30d", "prev30d", "prevprev30d")
 # Operation codes -> bit of the operation bitmask.
 OPERATION_BITS = {"VYBER": 0, "PREVOD NA UCET": 1, "VYBER KARTOU": 2, "VKLAD": 3}
-# The latest booking of a band is found with one long key: band day (7 bits)
-# above the booking id (55 bits).  Booking ids must lie in [0, 2^55).
-_ID_BITS = 55
+# The latest booking of a band is found with one decimal key: the day times this, plus the booking id.
+_DAY_STEP = 1 << 64
 
 TX_MEASURES = (
     "all_tx_count", "total_amount", "mean_amount", "max_amount", "mean_balance", "min_balance",
@@ -83,7 +82,7 @@ def _band_aggregates(band: str, lo: int, hi: int) -> list[Column]:
     cust = inb & F.col("is_customer")
     bal = inb & F.col("balance").isNotNull()
     amount, balance, op = F.col("amount"), F.col("balance"), F.col("operation")
-    last_key = (F.lit(hi) - k).cast("long") * F.lit(1 << _ID_BITS) + F.col("trans_id")
+    last_key = F.expr(f"cast({hi} - days_before as decimal(3, 0)) * {_DAY_STEP}BD + cast(trans_id as decimal(20, 0))")
     op_bit = F.coalesce(*[F.when(op == F.lit(code), F.lit(1 << bit)) for code, bit in OPERATION_BITS.items()])
     day_bit = F.expr(f"shiftleft(1L, days_before - {lo})")
     def a(c: Column, name: str) -> Column:
@@ -117,12 +116,7 @@ def _band_aggregates(band: str, lo: int, hi: int) -> list[Column]:
 def band_activity(bookings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The single keyed aggregation: per (account, snapshot) and band, plus the
     outcome-window customer count and the look-back booking count."""
-    guarded = bookings.withColumn(
-        "trans_id",
-        F.when((F.col("trans_id") >= 0) & (F.col("trans_id") < F.lit(1 << _ID_BITS)), F.col("trans_id")).otherwise(
-            F.raise_error(F.lit("booking id outside [0, 2^55)")).cast("long")),
-    )
-    pairs = booking_snapshot_pairs(guarded, settings)
+    pairs = booking_snapshot_pairs(bookings, settings)
     k = F.col("days_before")
     future = (k <= 0) & (k > -settings.outcome_days)
     aggs = [agg for band in BAND_ORDER for agg in _band_aggregates(band, *BANDS[band])]
@@ -355,14 +349,11 @@ class FeaturePlan:
         median), and without a stored copy each use would rescan and reshuffle
         the bookings."""
         if self._windows is None:
-            import hashlib
-
             from fadewatch.sources.store import TableStore
 
-            digest = hashlib.sha1(repr(self.settings).encode()).hexdigest()[:8]
-            store = TableStore(self.tables.spark, self.tables.data_dir)
+            store = TableStore(self.tables.spark, self.tables.data_dir, self.settings)
             self._windows = store.cached(
-                f"window_aggregates-{digest}",
+                "window_aggregates",
                 lambda: add_derived(window_features(band_activity(self.bookings, self.settings))))
         return self._windows
 
@@ -402,7 +393,7 @@ def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     version, partitioned by split and snapshot), for the jobs that consume it."""
     from fadewatch.sources.store import TableStore
 
-    store = TableStore(spark, data_dir)
+    store = TableStore(spark, data_dir, settings)
     stored = store.cached("feature_dataset", lambda: feature_plan(spark, data_dir, settings).dataset,
                           partition_by=("split", "snapshot_date"))
     return stored.select(*ID_COLUMNS, *FEATURES)

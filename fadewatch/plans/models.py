@@ -9,11 +9,13 @@ top-decile precision and lift with a deterministic tie order).
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadewatch.config import DEFAULTS, Settings
@@ -48,19 +50,46 @@ def logistic_regression(fit_weight_total: float, settings: Settings = DEFAULTS)
     """L2 logistic regression minimising 0.5 |theta|^2 + C sum_i c_i loss_i, the
     intercept penalised like the weights: Spark ML's objective
     (1 / sum c) sum c_i loss_i + (lambda / 2) |theta|^2 is the same with
-    lambda = 1 / (C sum c) and the intercept as a constant input column."""
+    lambda = 1 / (C sum c) and the intercept as an input column."""
     lam = 1.0 / (settings.logistic_inverse_strength * fit_weight_total)
     return LogisticRegression(regParam=lam, elasticNetParam=0.0, standardization=False, fitIntercept=False,
-                              weightCol="weight", maxIter=5000, tol=1e-12, family="binomial")
-
-
-def with_bias(prepared: DataFrame) -> DataFrame:
-    """Append a constant 1.0 input (the penalised intercept of the logistic model)."""
-    from pyspark.ml.feature import VectorAssembler
-
-    tmp = prepared.withColumn("_one", F.lit(1.0))
-    return VectorAssembler(inputCols=["features", "_one"], outputCol="_fb").transform(tmp).drop(
-        "features", "_one").withColumnRenamed("_fb", "features")
+                              weightCol="weight", maxIter=1000, tol=1e-9, family="binomial")
+
+
+class PenalisedLogistic:
+    """Logistic regression whose intercept is penalised like the weights.
+
+    Spark ML gives constant columns no weight, and the intercept is one.  So the
+    constant columns are joined into one of the same length, and that is rotated
+    by 45 degrees with a varying column.  A rotation leaves the penalty as it is;
+    afterwards the coefficients are turned back.
+    """
+
+    def __init__(self, coefficients: list[float]):
+        self.coefficients = coefficients  # the intercept comes last
+
+    @classmethod
+    def fit(cls, train: DataFrame, settings: Settings = DEFAULTS) -> PenalisedLogistic:
+        found = train.agg(F.sum("weight").alias("total"), Summarizer.metrics("min", "max").summary(F.col("features")).alias("s")).first()
+        low, high = found["s"]["min"].toArray(), found["s"]["max"].toArray()
+        constant = np.append(np.where(low == high, low, 0.0), 1.0)
+        length, varying = float(np.linalg.norm(constant)), int(np.argmax(low < high))
+        x, half = F.col("_x"), 0.5**0.5
+        columns = [F.lit(0.0) if low[i] == high[i] else x[i] for i in range(len(low))]
+        columns[varying] = (x[varying] + length) * half
+        rotated = train.withColumn("_x", vector_to_array("features")).withColumn(
+            "features", array_to_vector(F.array(*columns, (x[varying] - length) * half))
+        )
+        w = logistic_regression(found["total"] or 1.0, settings).fit(rotated.select("features", "label", "weight")).coefficients.toArray().copy()
+        together = (w[varying] - w[-1]) * half
+        w[varying] = (w[varying] + w[-1]) * half
+        w[-1] = 0.0
+        return cls((np.where(constant != 0, 0.0, w) + together * constant / length).tolist())
+
+    def probability(self, features: Column) -> Column:
+        *weights, intercept = self.coefficients
+        products = F.zip_with(vector_to_array(features), F.array(*map(F.lit, weights)), lambda a, b: a * b)
+        return 1 / (1 + F.exp(-F.aggregate(products, F.lit(float(intercept)), lambda a, b: a + b)))
 
 
 def _checkpointed(spark: SparkSession) -> None:
@@ -72,16 +101,16 @@ def _checkpointed(spark: SparkSession) -> None:
 class FittedModel:
     """A preparation plus a fitted Spark ML model, scoring raw feature rows."""
 
-    def __init__(self, prep: Preparation, model, bias: bool = False):
-        self.prep, self.model, self.bias = prep, model, bias
+    def __init__(self, prep: Preparation, model):
+        self.prep, self.model = prep, model
 
     def score(self, rows: DataFrame) -> DataFrame:
         prepared = self.prep.transform(rows)
-        if self.bias:
-            prepared = with_bias(prepared)
-        scored = self.model.transform(prepared)
-        return scored.select("account_id", "snapshot_date", "split", "target_disengaged",
-                             vector_to_array("probability")[1].alias("risk_score"))
+        if isinstance(self.model, PenalisedLogistic):
+            scored, risk = prepared, self.model.probability(F.col("features"))
+        else:
+            scored, risk = self.model.transform(prepared), vector_to_array("probability")[1]
+        return scored.select("account_id", "snapshot_date", "split", "target_disengaged", risk.alias("risk_score"))
 
 
 def fit(kind: str, fit_rows: DataFrame, settings: Settings = DEFAULTS) -> FittedModel:
@@ -95,8 +124,7 @@ def fit(kind: str, fit_rows: DataFrame, settings: Settings = DEFAULTS) -> Fitted
         if kind == "rf":
             return FittedModel(prep, random_forest(settings).fit(train))
         if kind == "logistic":
-            total = train.agg(F.sum("weight")).first()[0] or 1.0
-            return FittedModel(prep, logistic_regression(total, settings).fit(with_bias(train)), bias=True)
+            return FittedModel(prep, PenalisedLogistic.fit(train, settings))
         raise ValueError(kind)
     finally:
         train.unpersist()
@@ -127,21 +155,22 @@ def _split(ds: DataFrame, *names: str) -> DataFrame:
 def scored_validation_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Validation rows scored by the gradient-boosting model fitted on train,
     fitted once per data folder and stored with the model."""
-    store = TableStore(spark, data_dir)
+    store = TableStore(spark, data_dir, settings)
     if not store.exists("scored_validation"):
         ds = feature_table(spark, data_dir, settings)
         fitted = fit("gbt", _split(ds, "train"), settings)
-        fitted.model.write().overwrite().save(store.path("selected_model"))
-        _save_preparation(spark, store, fitted.prep)
+        path = store.new_version("selected_model")
+        fitted.model.save(path)
+        _save_preparation(spark, store, fitted.prep, path)
         store.write(fitted.score(_split(ds, "validation")), "scored_validation")
     return store.read("scored_validation").select("account_id", "snapshot_date", "target_disengaged", "risk_score")
 
 
-def _save_preparation(spark: SparkSession, store: TableStore, prep: Preparation) -> None:
+def _save_preparation(spark: SparkSession, store: TableStore, prep: Preparation, model_path: str) -> None:
     import json
 
     payload = json.dumps({"means": prep.means, "stds": prep.stds, "levels": prep.levels,
-                          "weights": {str(k): v for k, v in prep.weights.items()}})
+                          "weights": {str(k): v for k, v in prep.weights.items()}, "model": model_path})
     store.write(spark.createDataFrame([(payload,)], "preparation string"), "selected_preparation")
 
 
@@ -149,12 +178,12 @@ def selected_model(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """The stored selected model (fitting and storing it first if needed)."""
     import json
 
-    store = TableStore(spark, data_dir)
+    store = TableStore(spark, data_dir, settings)
     scored_validation_table(spark, data_dir, settings)
     payload = json.loads(store.read("selected_preparation").first()["preparation"])
     prep = Preparation(payload["means"], payload["stds"], payload["levels"],
                        {int(k): v for k, v in payload["weights"].items()})
-    return FittedModel(prep, GBTClassificationModel.load(store.path("selected_model")))
+    return FittedModel(prep, GBTClassificationModel.load(payload["model"]))
 
 
 def scored_validation_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -198,7 +227,7 @@ def baseline_logistic_coefficients_job(spark: SparkSession, data_dir: str,
     """Coefficients of the logistic baseline: one per input column plus the intercept."""
     ds = feature_table(spark, data_dir, settings)
     fitted = fit("logistic", _split(ds, "train"), settings)
-    coef = fitted.model.coefficients.toArray().tolist()
+    coef = fitted.model.coefficients
     terms = fitted.prep.terms() + ["(intercept)"]
     return spark.createDataFrame(list(zip(terms, coef)), "term string, coefficient double")
 

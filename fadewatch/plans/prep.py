@@ -90,13 +90,6 @@ def class_weights_job(spark: SparkSession, data_dir: str, settings: Settings = D
     return class_weight_rows(ds.where(F.col("split") == "train"))
 
 
-# Purged protocols: name, training splits, evaluation start.
-PROTOCOLS = (
-    ("validation", ("train",), DEFAULTS.validation_start),
-    ("test", ("train", "validation"), DEFAULTS.test_start),
-)
-
-
 def protocols(settings: Settings = DEFAULTS) -> tuple:
     return (("validation", ("train",), settings.validation_start),
             ("test", ("train", "validation"), settings.test_start))

@@ -2,8 +2,8 @@
 
 Writer and reader use the same options so that text survives unchanged:
 leading/trailing spaces are kept, quotes are doubled inside quoted fields,
-empty strings are written quoted (``""``) and nulls as empty fields, and
-fields may span lines.  Reading uses the declared schema and fails on any
+nulls are written as ``\\N`` and so differ from empty strings, and fields may
+span lines.  Reading uses the declared schema and fails on any
 malformed line (``FAILFAST``).
 """
 
@@ -18,6 +18,9 @@ from fadewatch.sources.schemas import SCHEMAS
 from fadewatch.sources.store import TableStore
 from fadewatch.sources.tables import BankTables
 
+#: Stands for a missing value; text that begins with a backslash gets another one in front.
+NULL = "\\N"
+
 _OPTIONS = {
     "sep": ";",
     "header": "true",
@@ -25,7 +28,7 @@ _OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL,
     "emptyValue": '""',
     "multiLine": "true",
     "encoding": "UTF-8",
@@ -34,14 +37,15 @@ _OPTIONS = {
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    df = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
     df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    opts = dict(_OPTIONS, emptyValue="")
-    return spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").option(
-        "enforceSchema", "false"
-    ).csv(path)
+    found = spark.read.schema(schema).options(**dict(_OPTIONS, emptyValue="")).option("mode", "FAILFAST").option("enforceSchema", "false").csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return found.withColumns({c: F.when(F.col(c).startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in texts})
 
 
 def multiset_comparison(original: DataFrame, copy: DataFrame) -> DataFrame:

@@ -26,10 +26,10 @@ def write_booking_layout(store: TableStore, bookings: DataFrame, name: str, rows
     and return the stored table (without the helper month column)."""
     with_month = bookings.withColumn(MONTH_COLUMN, F.date_format(F.trunc("booking_date", "month"), "yyyy-MM"))
     n = bookings.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid = with_month.repartitionByRange(int(n), MONTH_COLUMN, "account_id", "booking_date")
-    laid.sortWithinPartitions(MONTH_COLUMN, "account_id", "booking_date").write.mode("overwrite").option(
+    laid = with_month.repartitionByRange(int(n), MONTH_COLUMN, "account_id", "booking_date", "trans_id")
+    laid.sortWithinPartitions(MONTH_COLUMN, "account_id", "booking_date").write.option(
         "maxRecordsPerFile", rows_per_file
-    ).partitionBy(MONTH_COLUMN).parquet(store.path(name))
+    ).partitionBy(MONTH_COLUMN).parquet(store.new_version(name))
     return stored_bookings(store, name)
 
 

@@ -3,17 +3,21 @@
 Tables live under one root folder, taken from the session setting
 ``spark.fadewatch.store.dir`` or else the SQL warehouse folder.  Results
 derived from different input folders are kept apart by a short scope name
-derived from the input folder's path.  Writes replace earlier versions.
+derived from the input folder's path, the state of its files and the settings,
+so that results follow their input.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from fadewatch.config import DEFAULTS, SOURCE_TABLES, Settings
+
 STORE_CONF = "spark.fadewatch.store.dir"
 
 
@@ -25,6 +29,8 @@ def _root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{root} is a local folder, which the cluster's machines don't share; set {STORE_CONF}")
     return root.rstrip("/")
 
 
@@ -46,54 +52,91 @@ def code_version() -> str:
     return _CODE_VERSION[0]
 
 
-def scope_name(data_dir: str) -> str:
+def scope_name(data_dir: str, state: str) -> str:
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1((os.path.abspath(data_dir) + "|" + code_version()).encode()).hexdigest()[:10]
+    digest = hashlib.sha1("|".join((os.path.abspath(data_dir), code_version(), state)).encode()).hexdigest()[:10]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
     return f"{safe}-{digest}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and change times of the source tables' files."""
+    found = []
+    for table in SOURCE_TABLES:
+        folder, fs = _file_system(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+        if fs.exists(folder):
+            files = fs.listFiles(folder, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 class TableStore:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Stored tables of one input folder, in its present state and under given settings.
+
+    Every write makes a new version in a folder of its own, so a table that is
+    being read is never changed.  Readers get the latest complete version.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
-        self.root = f"{_root(spark)}/fadewatch/{scope_name(data_dir)}"
+        self.root = f"{_root(spark)}/fadewatch/{scope_name(data_dir, repr(settings) + input_state(spark, data_dir))}"
+
+    @classmethod
+    def of_streams(cls, spark: SparkSession, data_dir: str) -> TableStore:
+        """The store of streaming jobs, which go on where they stopped when files arrive."""
+        store = cls.__new__(cls)
+        store.spark, store.root = spark, f"{_root(spark)}/fadewatch/{scope_name(data_dir, 'streams')}"
+        return store
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def new_version(self, name: str) -> str:
+        """A folder for a new version of ``name``."""
+        return f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def latest(self, name: str) -> str | None:
+        """The latest complete version's folder (one with a success marker), if there is any."""
+        folder, fs = _file_system(self.spark, self.path(name))
+        if not fs.exists(folder):
+            return None
+        versions = sorted((f.getPath().toString() for f in fs.listStatus(folder)), reverse=True)
+        return next((v for v in versions if fs.exists(_file_system(self.spark, f"{v}/_SUCCESS")[0])), None)
+
     def write(self, df: DataFrame, name: str, partition_by: tuple = (), sort_within: tuple = ()) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return a DataFrame reading it back."""
+        """Store ``df`` as the new version of table ``name`` and return a DataFrame reading it back."""
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode("overwrite")
+        writer, path = df.write, self.new_version(name)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
 
     def exists(self, name: str) -> bool:
-        """True when a completed write of ``name`` is present (its success marker)."""
-        jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")
-        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(marker))
+        return self.latest(name) is not None
 
     def cached(self, name: str, build, partition_by: tuple = ()) -> DataFrame:
         """The stored table ``name``, written from ``build()`` first if absent."""
         if not self.exists(name):
-            self.write(build(), name, partition_by=partition_by)
+            return self.write(build(), name, partition_by=partition_by)
         return self.read(name)
 
     def read(self, name: str, producer: str | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.path(name))
-            df.schema
-            return df
-        except AnalysisException as exc:
-            job = producer or name
+        path = self.latest(name)
+        if path is None:
             raise MissingTableError(
-                f"stored table '{name}' not found at {self.path(name)}; run the '{job}' job first"
-            ) from exc
+                f"stored table '{name}' not found at {self.path(name)}; run the '{producer or name}' job first"
+            )
+        return self.spark.read.parquet(path)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -26,7 +26,7 @@ def ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: st
 
 def trans_stream_ingest_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream the folder's bookings into the ``stream_bookings`` table and return it."""
-    store = TableStore(spark, data_dir)
+    store = TableStore.of_streams(spark, data_dir)
     path = store.path("stream_bookings")
     ingest(spark, data_dir, path, store.path("_checkpoints/stream_bookings"), settings.stream_lateness_days)
     return spark.read.parquet(path).select(*COLUMNS)

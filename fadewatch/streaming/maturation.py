@@ -6,8 +6,8 @@ outcome windows are stored under the batch id (idempotent, so a replay after
 a restart rewrites the same rows).  A snapshot ``s`` is mature once bookings
 dated ``s + 90 + 60`` days have arrived; every batch then (re)publishes the
 labels of mature snapshots its bookings touched, replacing those snapshot
-partitions.  When the input is exhausted the remaining snapshots are
-published too, so the final table equals the batch labels.
+partitions.  Only when the caller says that the input has ended for good are the
+remaining snapshots published too.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fadewatch.config import DEFAULTS, Settings
 from fadewatch.plans.bookings import is_customer_operation
 from fadewatch.plans.features import LABEL_COLUMNS, label_rows
-from fadewatch.plans.snapshots import booking_snapshot_pairs
+from fadewatch.plans.snapshots import booking_snapshot_pairs, snapshot_dates
 from fadewatch.sources.store import TableStore
 from fadewatch.streaming.source import booking_stream, clean_bookings, run_available
 
@@ -55,20 +55,18 @@ class LabelPublisher:
         self.publish([d for d in touched if d + lag <= horizon] + self.newly_mature(horizon, lag))
 
     def latest_booking(self) -> dt.date | None:
-        try:
-            return self.spark.read.parquet(self.progress_path).agg(F.max("latest")).first()[0]
-        except Exception:
-            return None
+        return self.spark.read.parquet(self.progress_path).agg(F.max("latest")).first()[0]
 
     def published(self) -> set:
-        try:
-            return {r[0] for r in self.spark.read.parquet(self.labels_path).select("snapshot_date").distinct().collect()}
-        except Exception:
+        if not self._written(self.labels_path):
             return set()
+        return {r[0] for r in self.spark.read.parquet(self.labels_path).select("snapshot_date").distinct().collect()}
 
-    def newly_mature(self, horizon: dt.date, lag: dt.timedelta) -> list:
-        from fadewatch.plans.snapshots import snapshot_dates
+    def _written(self, path: str) -> bool:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
+    def newly_mature(self, horizon: dt.date, lag: dt.timedelta) -> list:
         done = self.published()
         return [d for d in snapshot_dates(self.settings) if d + lag <= horizon and d not in done]
 
@@ -91,19 +89,18 @@ class LabelPublisher:
 
     def flush(self) -> None:
         """End of input: publish every snapshot that has bookings."""
-        try:
-            snaps = [r[0] for r in self.spark.read.parquet(self.pairs_path).select("snapshot_date").distinct().collect()]
-        except Exception:
-            return
-        self.publish(snaps)
+        if self._written(self.pairs_path):
+            self.publish([r[0] for r in self.spark.read.parquet(self.pairs_path).select("snapshot_date").distinct().collect()])
 
     def table(self) -> DataFrame:
+        if not self._written(self.labels_path):
+            return self.labels([]).limit(0)
         return self.spark.read.parquet(self.labels_path).select(*LABEL_COLUMNS)
 
 
 def publish_labels(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                    settings: Settings = DEFAULTS, max_files_per_trigger: int | None = None,
-                   end_of_input: bool = True) -> LabelPublisher:
+                   end_of_input: bool = False) -> LabelPublisher:
     publisher = LabelPublisher(spark, root, settings)
     clean = clean_bookings(booking_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger),
                            settings.stream_lateness_days).select("trans_id", "account_id", "operation", "booking_date")
@@ -114,8 +111,14 @@ def publish_labels(spark: SparkSession, source_dir: str, root: str, checkpoint:
 
 
 def label_maturation_stream_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stream the folder's bookings, publish labels as snapshots mature, return the published table."""
-    store = TableStore(spark, data_dir)
+    """Stream the folder's bookings, publish labels as snapshots mature, return the published table.
+
+    Bookings past the last outcome window end the stream: the folder then holds
+    the whole booking period, and the last snapshots are published as well."""
+    store = TableStore.of_streams(spark, data_dir)
     pub = publish_labels(spark, data_dir, store.path("stream_labels"), store.path("_checkpoints/stream_labels"),
                          settings)
+    latest = pub.latest_booking() if pub._written(pub.progress_path) else None
+    if latest and latest >= max(snapshot_dates(settings)) + dt.timedelta(days=settings.outcome_days):
+        pub.flush()
     return pub.table()

@@ -115,7 +115,7 @@ def test_labels_from_several_late_deliveries_equal_single_delivery(spark, data_r
         pq.write_table(pa.Table.from_pandas(rows, schema=arrow_schema, preserve_index=False),
                        os.path.join(source, f"trans_{k}.parquet"))
     pub = publish_labels(spark, source, os.path.join(work, "labels"), os.path.join(work, "ckpt"),
-                         max_files_per_trigger=1)
+                         max_files_per_trigger=1, end_of_input=True)
     streamed = pub.table()
     single = label_maturation_stream_job(spark, odd)
     assert streamed.count() == single.count()

@@ -1,54 +1,40 @@
-"""Small worked examples of the evaluation helpers, with hand-computed answers."""
+"""Small worked examples with hand-computed answers.  All rows are made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from fadewatch.config import DEFAULTS
 from fadewatch.functions.dates import decode_compact_date, decode_compact_time
-from fadewatch.functions.numeric import safe_ratio, signed_log1p
 from fadewatch.operators.ranking import top_fraction_metrics
-from fadewatch.plans.prep import purged_rows
+from fadewatch.plans import profiling
+from fadewatch.plans.features import band_activity
+from fadewatch.plans.models import PenalisedLogistic
+from fadewatch.plans.reports import campaign_economics_report_job
+from fadewatch.sources.delimited import read_delimited, write_delimited
+from fadewatch.sources.schemas import SCHEMAS
+from fadewatch.sources.store import MissingTableError, TableStore
 
-SCORED = "account_id long, snapshot_date long, target_disengaged int, score double"
+BOOKING = dict(trans_id=1, account_id=7, date=970105, type="VYDAJ", operation="VYBER", amount=10.0, balance=5.0,
+               k_symbol=None, partner_bank=None, partner_account=None)
 
 
-def test_top_forty_percent_captures_both_positives(spark):
-    df = spark.createDataFrame([(i, 1, y, s) for i, (y, s) in enumerate(zip([0, 1, 0, 1, 0], [.1, .9, .2, .8, .3]))],
-                               SCORED)
-    r = top_fraction_metrics(df, 0.4).first()
-    assert (r["targeted_rows"], r["positives_captured"]) == (2, 2)
-    assert (r["precision"], r["recall"], r["lift"]) == pytest.approx((1.0, 1.0, 2.5))
+def bookings(spark, *rows):
+    names = [f.name for f in SCHEMAS["trans"]]
+    return spark.createDataFrame([tuple((BOOKING | r)[n] for n in names) for r in rows], SCHEMAS["trans"])
 
 
-def test_no_positives_leaves_recall_and_lift_undefined(spark):
-    df = spark.createDataFrame([(i, 1, 0, s) for i, s in enumerate([.3, .2, .1])], SCORED)
-    r = top_fraction_metrics(df, 0.1).first()
-    assert (r["targeted_rows"], r["positives_captured"], r["precision"]) == (1, 0, 0.0)
-    assert r["recall"] is None and r["lift"] is None
-
-
-def test_signed_log_is_odd(spark):
-    got = [r[0] for r in spark.createDataFrame([(-99.0,), (0.0,), (99.0,)], "x double")
-           .select(signed_log1p(F.col("x"))).collect()]
-    assert got == pytest.approx([-math.log(100), 0.0, math.log(100)])
-
-
-def test_safe_ratio_returns_zero_on_zero_or_null_denominator(spark):
-    got = [r[0] for r in spark.createDataFrame([(1.0, 0.0), (1.0, None), (3.0, 2.0)], "n double, d double")
-           .select(safe_ratio(F.col("n"), F.col("d"))).collect()]
-    assert got == [0.0, 0.0, 1.5]
-
-
-def test_purge_keeps_rows_whose_outcome_ends_by_the_start(spark):
-    rows = [(dt.date(1997, 9, 30), "train"), (dt.date(1997, 10, 3), "train"), (dt.date(1997, 10, 4), "train"),
-            (dt.date(1998, 1, 1), "validation")]
-    df = spark.createDataFrame(rows, "snapshot_date date, split string")
-    kept = sorted(r["snapshot_date"] for r in purged_rows(df, ("train",), dt.date(1998, 1, 1), 90).collect())
-    assert kept == [dt.date(1997, 9, 30), dt.date(1997, 10, 3)]
+def test_equal_scores_are_cut_in_the_order_of_their_keys(spark):
+    rows = [(account, 1, int(account in (12, 15)), 0.5 if account < 16 else 0.1) for account in range(11, 19)]
+    found = top_fraction_metrics(spark.createDataFrame(rows, "account_id long, snapshot_date long, target_disengaged int, score double"), 0.25)
+    row = found.first()
+    assert (row["targeted_rows"], row["positives_captured"]) == (2, 1)
+    assert (row["precision"], row["recall"], row["lift"]) == pytest.approx((0.5, 0.5, 2.0))
 
 
 def test_compact_dates_and_times_decode_into_the_1990s(spark):
@@ -56,3 +42,60 @@ def test_compact_dates_and_times_decode_into_the_1990s(spark):
     got = df.select(decode_compact_date("d").alias("d"), decode_compact_time("t").alias("t")).collect()
     assert [r["d"] for r in got] == [dt.date(1993, 1, 5), dt.date(1998, 12, 31)]
     assert [r["t"] for r in got] == [dt.datetime(1993, 11, 7), dt.datetime(1998, 2, 28, 13, 45, 10)]
+
+
+def test_profile_of_four_bookings(spark, tmp_path):
+    bookings(
+        spark, {}, {"trans_id": 2, "amount": 30.0}, {"trans_id": 3, "account_id": 8, "operation": "VKLAD", "amount": 20.0},
+        {"trans_id": 4, "account_id": 9, "operation": None, "date": 970131},
+    ).write.parquet(f"{tmp_path}/trans.parquet")
+    mix = {r["operation"]: (r["transaction_count"], r["pct_of_transactions"]) for r in profiling.source_operation_mix_job(spark, str(tmp_path)).collect()}
+    assert mix == {"VYBER": (2, 50.0), "VKLAD": (1, 25.0), "NULL": (1, 25.0)}
+    row = profiling.source_customer_activity_job(spark, str(tmp_path)).first()
+    assert tuple(row) == pytest.approx((2, 1.5, 30.0, 1.0))
+
+
+def test_latest_balance_follows_day_then_booking_id_over_all_ids(spark):
+    ids = {-(1 << 63): 1.0, 0: 2.0, (1 << 63) - 1: 3.0}
+    rows = [{"trans_id": i, "balance": b} for i, b in ids.items()] + [{"trans_id": 5, "date": 970104, "balance": 9.0}]
+    decoded = bookings(spark, *rows).withColumn("booking_date", decode_compact_date("date")).withColumn("is_customer", F.lit(True))
+    found = band_activity(decoded).where("snapshot_date = date'1997-02-01'").first()
+    assert found["balance_last__30d"] == 3.0
+
+
+def test_logistic_coefficients_are_the_optimum_with_a_penalised_intercept(spark):
+    rng = np.random.default_rng(3)
+    x = np.c_[rng.standard_normal((300, 2)), np.ones(300), rng.random(300) < 0.3]
+    y = (rng.random(300) < 1 / (1 + np.exp(1 - x[:, 0]))).astype(float)
+    weight = np.where(y == 1, 2.0, 0.7)
+    rows = [(Vectors.dense(a), float(b), float(c)) for a, b, c in zip(x, y, weight, strict=True)]
+    found = PenalisedLogistic.fit(spark.createDataFrame(rows, ["features", "label", "weight"])).coefficients
+    z, theta, strength = np.c_[x, np.ones(300)], np.zeros(5), DEFAULTS.logistic_inverse_strength
+    for _ in range(30):  # Newton's method
+        p = 1 / (1 + np.exp(-z @ theta))
+        slope = theta + strength * z.T @ (weight * (p - y))
+        theta -= np.linalg.solve(np.eye(5) + strength * (z.T * (weight * p * (1 - p))) @ z, slope)
+    assert found == pytest.approx(theta.tolist(), abs=1e-3)
+
+
+def test_delimited_text_keeps_empty_strings_nulls_and_backslashes(spark, tmp_path):
+    rows = [("", "\\N", 1), (' a;b"\n', "\\x", 2), (None, None, None)]
+    df = spark.createDataFrame(rows, "a string, b string, c int")
+    write_delimited(df, f"{tmp_path}/text")
+    assert sorted(map(tuple, read_delimited(spark, f"{tmp_path}/text", df.schema).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_stored_tables_follow_their_input_and_keep_versions_in_use(spark, tmp_path):
+    folder = str(tmp_path)
+    bookings(spark, {}).write.parquet(f"{folder}/trans.parquet")
+    first = TableStore(spark, folder).cached("n", lambda: spark.range(1))
+    in_use = TableStore(spark, folder).write(spark.range(2), "n")
+    TableStore(spark, folder).write(spark.range(3), "n")
+    assert (first.count(), in_use.count(), TableStore(spark, folder).read("n").count()) == (1, 2, 3)
+    bookings(spark, {}, {"trans_id": 2}).write.mode("overwrite").parquet(f"{folder}/trans.parquet")
+    assert not TableStore(spark, folder).exists("n")
+
+
+def test_economics_without_its_targeting_table_names_the_job_to_run(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="targeting_tradeoff_report"):
+        campaign_economics_report_job(spark, str(tmp_path))
