@@ -13,6 +13,7 @@ bounded by the number of open windows.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,14 +58,14 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def learn(self, words: set[str]) -> None:
         """Add words; a full stop or comma after letters is a token of its own, and case doesn't matter."""
         stems = {}
         for word in words:
             stem = word[:-1] if word[-1] in ".," else word
-            if LATIN.fullmatch(stem):
+            if stem.isascii() and stem.isalpha() or LATIN.fullmatch(stem):
                 stems[word] = stem.lower()
         new = list({s for s in (*stems.values(), ".", ",") if s not in self.known} | (words - stems.keys()))
         self.known.update(zip(new, self.encode(new), strict=True))
@@ -77,7 +78,7 @@ class WordIds:
         words = text.split()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := {w for w in set(words) if w not in self.known}:
+        if new := set(words).difference(self.known):
             self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
