@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fadewatch.llm.tables import stored
 
@@ -99,7 +100,7 @@ def _streamed(min_documents: int):
     return run
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _bitmap(dropped: pd.Series) -> pd.Series:
     def packed(lines):
         keep = np.ones((max(lines) // 8 + 1) * 8, bool)
@@ -142,7 +143,7 @@ def keep_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: int =
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _kept(text: pd.Series, keep: pd.Series) -> pd.Series:
     def kept(text, keep):
         if keep is None:
