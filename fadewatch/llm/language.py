@@ -85,7 +85,8 @@ def fit(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """
     rows = documents.where("text is not null and lang is not null").select("lang", "text")
     sizes = rows.groupBy("lang").count()
-    sample = rows.join(sizes, "lang").where(
+    # one row per language; a shuffle by language would send most texts to a few tasks
+    sample = rows.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("count") <= sample_rows << 20
     ).select("lang", "text")
 
