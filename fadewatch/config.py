@@ -60,9 +60,8 @@ class Settings:
     logistic_inverse_strength: float = 0.1
     importance_repeats: int = 3
     seed: int = 42
-    # Rows per range bucket when an operator needs a global order; buckets are
-    # sized so that each fits comfortably in one task.
-    rows_per_order_bucket: int = 2_000_000
+    # Format of the source tables: "parquet", or "delimited" for the bank's text files.
+    source_format: str = "parquet"
     # Late arrival tolerated by the streaming jobs.
     stream_lateness_days: int = 60
     profile_features: tuple = field(

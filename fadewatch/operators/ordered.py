@@ -1,32 +1,24 @@
 """Running totals in a global order without a single-partition window.
 
 A window ``OVER (ORDER BY ...)`` with no partition moves every row to one
-task.  ``running_totals`` instead:
-
-1. cuts the total order into ``B`` contiguous range buckets, ``B`` growing
-   with the row count, from a small sample of the order keys (sorted by
-   Spark, so boundaries follow Spark's own ordering);
-2. assigns each row its bucket with a binary search over the boundary keys
-   (a nested comparison expression, no join);
-3. adds up each bucket's totals (``B`` rows, collected) into offsets;
-4. computes running sums inside each bucket with an ordinary partitioned
-   window and adds the bucket's offset.
-
-Buckets split the order by the full key, so many rows sharing one score
-(a hot value) still spread over several buckets when the key has tie-breaking
-columns.  With ``partition_by`` the totals restart for every group; a group
-may span many buckets.
+task.  ``running_totals`` instead deals the rows out by ranges of the order keys,
+sums inside each partition with an ordinary window, and adds the total of the
+partitions before it, which comes from a table with one row per partition.
+
+The ranges follow the full key, so many rows sharing one score (a hot value)
+still spread over several partitions when the key has tie-breaking columns.
+With ``partition_by`` the totals restart for every group; a group may span many
+partitions.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fadewatch.config import DEFAULTS
+from fadewatch.sources.store import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -49,64 +41,29 @@ def _key_columns(df: DataFrame, keys: list[OrderKey]) -> list[Column]:
     return out
 
 
-def _bucket_expression(key: Column, boundaries: list[Column]) -> Column:
-    """Number of boundaries <= key, by binary search (boundaries ascending)."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= boundaries[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(boundaries))
-
-
 def running_totals(df: DataFrame, order: list[OrderKey], values: dict[str, Column],
-                   partition_by: tuple[str, ...] = (), rows_per_bucket: int | None = None,
-                   seed: int = 17) -> DataFrame:
+                   partition_by: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """``df`` plus, for each ``values`` entry, its inclusive running sum in the
     order ``partition_by + order`` (restarting per partition group), and
     ``_row_number`` (1-based position in that order, per group).  The order
-    keys must identify rows uniquely for positions to be deterministic."""
-    rows_per_bucket = rows_per_bucket or DEFAULTS.rows_per_order_bucket
+    keys must identify rows uniquely for positions to be deterministic.
+    Spark chooses the number of ranges by size unless ``partitions`` is given."""
     all_keys = [OrderKey(c) for c in partition_by] + list(order)
     vals = dict(values)
     vals["_row_number"] = F.lit(1).cast("long")
     base = df.select("*", *_key_columns(df, all_keys), *[v.alias(f"_v_{n}") for n, v in vals.items()])
     key_names = [f"_k{i}" for i in range(len(all_keys))]
-    key = F.struct(*[F.col(k) for k in key_names])
-
-    n = base.count()
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    if buckets > 1:
-        wanted = min(n, 64 * buckets)
-        sample = base.select(*key_names).sample(False, min(1.0, 1.2 * wanted / n), seed).orderBy(*key_names)
-        picked = sample.collect()
-        step = len(picked) / buckets
-        bounds = [picked[int(i * step)] for i in range(1, buckets) if int(i * step) < len(picked)]
-        types = {f.name: f.dataType for f in base.schema.fields}
-        literal = [F.struct(*[F.lit(r[k]).cast(types[k]).alias(k) for k in key_names]) for r in bounds]
-        bucket = _bucket_expression(key, literal)
-    else:
-        bucket = F.lit(0)
-    with_bucket = base.withColumn("_bucket", bucket)
-
-    sums = [F.sum(f"_v_{n}").alias(n) for n in vals]
-    totals = with_bucket.groupBy("_bucket").agg(*sums).orderBy("_bucket").collect()
-    offsets: dict[str, dict[int, float]] = {n: {} for n in vals}
-    run = {n: 0 for n in vals}
-    for r in totals:
-        for n in vals:
-            offsets[n][r["_bucket"]] = run[n]
-            run[n] = run[n] + (r[n] or 0)
-
-    w = Window.partitionBy("_bucket").orderBy(*key_names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = []
-    for n in vals:
-        off = F.create_map(*[x for b, o in offsets[n].items() for x in (F.lit(b), F.lit(o))]) if offsets[n] else None
-        offset = F.coalesce(F.element_at(off, F.col("_bucket")), F.lit(0)) if off is not None else F.lit(0)
-        cols.append((F.sum(f"_v_{n}").over(w) + offset).alias(f"_c_{n}"))
-    ranked = with_bucket.select("*", *cols)
+
+    # The checkpoint fixes which range each row lies in: sums and offsets must agree on it.
+    checkpoint_dir(df.sparkSession)
+    dealt = base.repartitionByRange(*([partitions] if partitions else []), *key_names)
+    dealt = dealt.withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_range").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in vals]).select(
+        "_range", *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in vals])
+    inside = Window.partitionBy("_range").orderBy(*key_names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = dealt.select("*", *[F.sum(f"_v_{n}").over(inside).alias(f"_s_{n}") for n in vals]).join(offsets, "_range")
+    ranked = ranked.withColumns({f"_c_{n}": F.coalesce(F.col(f"_s_{n}"), F.lit(0)) + F.col(f"_o_{n}") for n in vals})
 
     if partition_by:
         # Group base = global running total just before the group's first row
@@ -123,7 +80,7 @@ def running_totals(df: DataFrame, order: list[OrderKey], values: dict[str, Colum
 
 
 def exact_quantile_by(df: DataFrame, group: tuple[str, ...], value: str, q: float, method: str = "linear",
-                      out: str = "quantile", rows_per_bucket: int | None = None) -> DataFrame:
+                      out: str = "quantile", partitions: int | None = None) -> DataFrame:
     """Exact ``q`` quantile of ``value`` per group over non-null values.
 
     ``linear``: with ascending x_0..x_{n-1} and p = q (n - 1),
@@ -132,7 +89,7 @@ def exact_quantile_by(df: DataFrame, group: tuple[str, ...], value: str, q: floa
     Distinct values are counted first, so repeated values cost nothing."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     ranked = running_totals(counts, [OrderKey(value)], {"_cum": F.col("_n")}, partition_by=group,
-                            rows_per_bucket=rows_per_bucket)
+                            partitions=partitions)
     if group:
         totals = counts.groupBy(*group).agg(F.sum("_n").alias("_total"))
         ranked = ranked.join(totals, list(group))

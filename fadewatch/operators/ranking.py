@@ -27,10 +27,10 @@ def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, label: str = "target_disengaged", score: str = "score",
-            rows_per_bucket: int | None = None) -> DataFrame:
+            partitions: int | None = None) -> DataFrame:
     """rows, positives, negatives and the exact ROC area (ties count one half)."""
     counts = _score_counts(scored, label, score)
-    ordered = running_totals(counts, [OrderKey(score)], {"_cum_neg": F.col("_neg")}, rows_per_bucket=rows_per_bucket)
+    ordered = running_totals(counts, [OrderKey(score)], {"_cum_neg": F.col("_neg")}, partitions=partitions)
     dec = "decimal(38,0)"
     below = (F.col("_cum_neg") - F.col("_neg")).cast(dec)
     twice = F.sum(F.col("_pos").cast(dec) * below * 2 + F.col("_pos").cast(dec) * F.col("_neg").cast(dec))
@@ -46,12 +46,12 @@ def roc_auc(scored: DataFrame, label: str = "target_disengaged", score: str = "s
 
 
 def average_precision(scored: DataFrame, label: str = "target_disengaged", score: str = "score",
-                      rows_per_bucket: int | None = None) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """rows, positives and the step-wise average precision over descending distinct scores."""
     counts = _score_counts(scored, label, score)
     ordered = running_totals(counts, [OrderKey(score, descending=True)],
                              {"_tp": F.col("_pos"), "_seen": F.col("_pos") + F.col("_neg")},
-                             rows_per_bucket=rows_per_bucket)
+                             partitions=partitions)
     agg = ordered.agg(
         F.sum(F.col("_pos") + F.col("_neg")).alias("rows"),
         F.sum("_pos").alias("positives"),
@@ -65,7 +65,7 @@ def average_precision(scored: DataFrame, label: str = "target_disengaged", score
 
 
 def average_precision_by(scored: DataFrame, by: tuple[str, ...], label: str = "target_disengaged",
-                         score: str = "score", rows_per_bucket: int | None = None) -> DataFrame:
+                         score: str = "score", partitions: int | None = None) -> DataFrame:
     """Average precision per group of ``by`` columns (one pass over all groups)."""
     counts = scored.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("_pos"),
@@ -73,7 +73,7 @@ def average_precision_by(scored: DataFrame, by: tuple[str, ...], label: str = "t
     )
     ordered = running_totals(counts, [OrderKey(score, descending=True)],
                              {"_tp": F.col("_pos"), "_seen": F.col("_pos") + F.col("_neg")},
-                             partition_by=by, rows_per_bucket=rows_per_bucket)
+                             partition_by=by, partitions=partitions)
     agg = ordered.groupBy(*by).agg(
         F.sum("_pos").alias("positives"),
         F.sum(F.col("_pos").cast("double") * F.col("_tp").cast("double") / F.col("_seen").cast("double")).alias("_s"),
@@ -88,18 +88,18 @@ def targeted_rows(n: int, fraction: float) -> int:
 
 
 def positioned(scored: DataFrame, score: str, tie_break: tuple[str, ...], descending: bool = True,
-               partition_by: tuple[str, ...] = (), rows_per_bucket: int | None = None) -> DataFrame:
+               partition_by: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """Rows with ``_row_number`` in the order score (descending), then ``tie_break`` ascending."""
     order = [OrderKey(score, descending=descending)] + [OrderKey(c) for c in tie_break]
-    return running_totals(scored, order, {}, partition_by=partition_by, rows_per_bucket=rows_per_bucket)
+    return running_totals(scored, order, {}, partition_by=partition_by, partitions=partitions)
 
 
 def targeting_table(scored: DataFrame, fractions: tuple[float, ...], label: str = "target_disengaged",
                     score: str = "score", tie_break: tuple[str, ...] = ("snapshot_date", "account_id"),
-                    rows_per_bucket: int | None = None) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """One row per fraction: targeted_rows, score_threshold (lowest targeted score),
     precision, recall, lift and positives_captured of the top rows."""
-    ranked = positioned(scored, score, tie_break, rows_per_bucket=rows_per_bucket)
+    ranked = positioned(scored, score, tie_break, partitions=partitions)
     n = ranked.count()
     spark = scored.sparkSession
     schema = ("target_fraction double, targeted_rows bigint, score_threshold double, precision double, "
@@ -134,6 +134,6 @@ def targeting_table(scored: DataFrame, fractions: tuple[float, ...], label: str
 
 def top_fraction_metrics(scored: DataFrame, fraction: float, label: str = "target_disengaged",
                          score: str = "score", tie_break: tuple[str, ...] = ("snapshot_date", "account_id"),
-                         rows_per_bucket: int | None = None) -> DataFrame:
-    t = targeting_table(scored, (fraction,), label, score, tie_break, rows_per_bucket)
+                         partitions: int | None = None) -> DataFrame:
+    t = targeting_table(scored, (fraction,), label, score, tie_break, partitions)
     return t.select("target_fraction", "targeted_rows", "positives_captured", "precision", "recall", "lift")

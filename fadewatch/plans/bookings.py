@@ -40,7 +40,7 @@ def distinct_booking_rows(trans: DataFrame, columns: tuple = BOOKING_COLUMNS,
         raw = compact_range_filter("date", start, end)
         if raw is not None:
             df = df.where(raw)
-    df = df.dropDuplicates(["trans_id"])
+    df = df.distinct()  # copies are identical; by whole rows Spark needs no sort
     df = df.withColumn("booking_date", decode_compact_date("date", "booking date"))
     if start is not None:
         df = df.where(F.col("booking_date") >= F.lit(start))
@@ -52,10 +52,7 @@ def distinct_booking_rows(trans: DataFrame, columns: tuple = BOOKING_COLUMNS,
 
 def distinct_bookings(trans: DataFrame) -> DataFrame:
     """All columns of each booking once, plus ``deliveries`` (stored copies)."""
-    agg = trans.groupBy("trans_id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        *[F.first(c, ignorenulls=False).alias(c) for c in BOOKING_COLUMNS if c != "trans_id"],
-    )
+    agg = trans.groupBy(*BOOKING_COLUMNS).agg(F.count(F.lit(1)).alias("deliveries"))
     return agg.select(
         "trans_id", "account_id",
         decode_compact_date("date", "booking date").alias("booking_date"),

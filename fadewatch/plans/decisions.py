@@ -189,7 +189,7 @@ def reactivation_actions_job(spark: SparkSession, data_dir: str, settings: Setti
     """Action list of the top-decile stand-in segment, stored as ``reactivation_actions``."""
     seg = risk_segments(validation_standin(spark, data_dir, settings), settings)
     actions = action_list(seg, feature_table(spark, data_dir, settings))
-    return TableStore(spark, data_dir).write(actions, "reactivation_actions").select(*ACTION_COLUMNS)
+    return TableStore(spark, data_dir, settings).write(actions, "reactivation_actions").select(*ACTION_COLUMNS)
 
 
 def action_summary_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

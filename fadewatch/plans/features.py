@@ -385,7 +385,7 @@ LABEL_COLUMNS = ("account_id", "snapshot_date", "customer_tx_count_90d", "future
 
 
 def feature_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> FeaturePlan:
-    return FeaturePlan(BankTables(spark, data_dir), settings)
+    return FeaturePlan(BankTables(spark, data_dir, settings.source_format), settings)
 
 
 def feature_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,6 +9,9 @@ top-decile precision and lift with a deterministic tie order).
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier,
@@ -22,7 +25,7 @@ from fadewatch.config import DEFAULTS, Settings
 from fadewatch.operators.ranking import average_precision, roc_auc, targeting_table
 from fadewatch.plans.features import feature_table
 from fadewatch.plans.prep import Preparation, protocols, purged_rows
-from fadewatch.sources.store import TableStore
+from fadewatch.sources.store import TableStore, checkpoint_dir
 
 KEYS = ["account_id", "snapshot_date"]
 SELECTED_MODEL = "Gradient Boosting"
@@ -92,12 +95,6 @@ class PenalisedLogistic:
         return 1 / (1 + F.exp(-F.aggregate(products, F.lit(float(intercept)), lambda a, b: a + b)))
 
 
-def _checkpointed(spark: SparkSession) -> None:
-    from fadewatch.sources.store import checkpoint_dir
-
-    checkpoint_dir(spark)
-
-
 class FittedModel:
     """A preparation plus a fitted Spark ML model, scoring raw feature rows."""
 
@@ -114,8 +111,7 @@ class FittedModel:
 
 
 def fit(kind: str, fit_rows: DataFrame, settings: Settings = DEFAULTS) -> FittedModel:
-    spark = fit_rows.sparkSession
-    _checkpointed(spark)
+    checkpoint_dir(fit_rows.sparkSession)
     prep = Preparation.fit(fit_rows)
     train = prep.transform(fit_rows).persist()
     try:
@@ -132,6 +128,8 @@ def fit(kind: str, fit_rows: DataFrame, settings: Settings = DEFAULTS) -> Fitted
 
 def evaluation_row(scored: DataFrame, score: str = "risk_score", fraction: float = DEFAULTS.top_fraction) -> dict:
     """ROC area, average precision and top-fraction metrics of a scored split (one small dict)."""
+    checkpoint_dir(scored.sparkSession)
+    scored = scored.select("account_id", "snapshot_date", "target_disengaged", score).checkpoint()  # scored once for all metrics
     auc = roc_auc(scored, score=score).first()
     ap = average_precision(scored, score=score).first()
     top = targeting_table(scored, (fraction,), score=score).first()
@@ -159,31 +157,41 @@ def scored_validation_table(spark: SparkSession, data_dir: str, settings: Settin
     if not store.exists("scored_validation"):
         ds = feature_table(spark, data_dir, settings)
         fitted = fit("gbt", _split(ds, "train"), settings)
-        path = store.new_version("selected_model")
-        fitted.model.save(path)
-        _save_preparation(spark, store, fitted.prep, path)
+        save_model(store, "selected_model", fitted)
         store.write(fitted.score(_split(ds, "validation")), "scored_validation")
     return store.read("scored_validation").select("account_id", "snapshot_date", "target_disengaged", "risk_score")
 
 
-def _save_preparation(spark: SparkSession, store: TableStore, prep: Preparation, model_path: str) -> None:
-    import json
+def save_model(store: TableStore, name: str, fitted: FittedModel, **facts) -> None:
+    """Store a fitted model, its preparation and further ``facts`` about it as table ``name``."""
+    if isinstance(fitted.model, PenalisedLogistic):
+        model = fitted.model.coefficients
+    else:
+        model = store.new_version(f"{name}_trees")
+        fitted.model.save(model)
+    payload = json.dumps({"preparation": asdict(fitted.prep), "model": model, **facts})
+    store.write(store.spark.createDataFrame([(payload,)], "model string"), name)
+
 
-    payload = json.dumps({"means": prep.means, "stds": prep.stds, "levels": prep.levels,
-                          "weights": {str(k): v for k, v in prep.weights.items()}, "model": model_path})
-    store.write(spark.createDataFrame([(payload,)], "preparation string"), "selected_preparation")
+def load_model(store: TableStore, name: str) -> FittedModel:
+    found = json.loads(store.read(name).first()["model"])
+    prep = Preparation(**found["preparation"] | {"weights": {int(k): v for k, v in found["preparation"]["weights"].items()}})
+    model = found["model"]
+    return FittedModel(prep, GBTClassificationModel.load(model) if isinstance(model, str) else PenalisedLogistic(model))
 
 
 def selected_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> FittedModel:
     """The stored selected model (fitting and storing it first if needed)."""
-    import json
+    scored_validation_table(spark, data_dir, settings)
+    return load_model(TableStore(spark, data_dir, settings), "selected_model")
+
 
+def baseline_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> FittedModel:
+    """The stored logistic baseline (fitted on train and stored first if needed)."""
     store = TableStore(spark, data_dir, settings)
-    scored_validation_table(spark, data_dir, settings)
-    payload = json.loads(store.read("selected_preparation").first()["preparation"])
-    prep = Preparation(payload["means"], payload["stds"], payload["levels"],
-                       {int(k): v for k, v in payload["weights"].items()})
-    return FittedModel(prep, GBTClassificationModel.load(payload["model"]))
+    if not store.exists("baseline_model"):
+        save_model(store, "baseline_model", fit("logistic", _split(feature_table(spark, data_dir, settings), "train"), settings))
+    return load_model(store, "baseline_model")
 
 
 def scored_validation_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -201,9 +209,8 @@ def model_comparison_job(spark: SparkSession, data_dir: str, settings: Settings
     ds = feature_table(spark, data_dir, settings)
     train, val = _split(ds, "train"), _split(ds, "validation")
     results = []
-    for name, kind in (("Logistic Regression", "logistic"), ("Random Forest", "rf")):
-        r = evaluation_row(fit(kind, train, settings).score(val))
-        results.append(dict(r, model=name))
+    for name, fitted in (("Logistic Regression", baseline_model(spark, data_dir, settings)), ("Random Forest", fit("rf", train, settings))):
+        results.append(dict(evaluation_row(fitted.score(val)), model=name))
     r = evaluation_row(scored_validation_table(spark, data_dir, settings))
     results.append(dict(r, model=SELECTED_MODEL))
     for r in results:
@@ -216,7 +223,7 @@ def model_comparison_job(spark: SparkSession, data_dir: str, settings: Settings
 def baseline_logistic_evaluation_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Validation metrics of the regularised logistic baseline fitted on train."""
     ds = feature_table(spark, data_dir, settings)
-    r = evaluation_row(fit("logistic", _split(ds, "train"), settings).score(_split(ds, "validation")))
+    r = evaluation_row(baseline_model(spark, data_dir, settings).score(_split(ds, "validation")))
     r["top_rows"], r["top_10_precision"], r["top_10_lift"] = r["targeted_rows"], r["precision"], r["lift"]
     return _metrics_frame(spark, [r], "roc_auc double, pr_auc double, prevalence double, top_rows bigint, "
                                       "top_10_precision double, top_10_lift double")
@@ -225,8 +232,7 @@ def baseline_logistic_evaluation_job(spark: SparkSession, data_dir: str, setting
 def baseline_logistic_coefficients_job(spark: SparkSession, data_dir: str,
                                        settings: Settings = DEFAULTS) -> DataFrame:
     """Coefficients of the logistic baseline: one per input column plus the intercept."""
-    ds = feature_table(spark, data_dir, settings)
-    fitted = fit("logistic", _split(ds, "train"), settings)
+    fitted = baseline_model(spark, data_dir, settings)
     coef = fitted.model.coefficients
     terms = fitted.prep.terms() + ["(intercept)"]
     return spark.createDataFrame(list(zip(terms, coef)), "term string, coefficient double")

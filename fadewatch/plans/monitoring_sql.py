@@ -78,3 +78,12 @@ FROM ranked r JOIN feature_dataset f USING (account_id, snapshot_date)
 LEFT JOIN district d ON d.district_id = f.district_id
 GROUP BY d.region
 """)
+
+LABEL_DEFINITION_COMPARISON_SQL = with_features("""
+SELECT snapshot_date, definition, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(*) FILTER (WHERE hit) AS BIGINT) AS positives,
+       COUNT(*) FILTER (WHERE hit) / COUNT(*) AS positive_rate
+FROM (SELECT snapshot_date, 'inactive' AS definition, future_customer_tx_count = 0 AS hit FROM labels
+      UNION ALL SELECT snapshot_date, 'fixed_drop', future_past_ratio <= 0.6 FROM labels
+      UNION ALL SELECT snapshot_date, 'seasonal_drop', target_disengaged = 1 FROM labels) u
+GROUP BY snapshot_date, definition
+""")

@@ -39,7 +39,7 @@ _OPTIONS = {
 def write_delimited(df: DataFrame, path: str) -> None:
     texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
     df = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
-    df.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.options(**_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -68,7 +68,7 @@ def delimited_roundtrip_job(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write each source table as delimited text, read it back with its declared
     schema and count rows that differ between original and copy."""
     tables = BankTables(spark, data_dir)
-    root = out_dir or TableStore(spark, data_dir).path("delimited")
+    root = out_dir or TableStore(spark, data_dir).new_version("delimited")
     parts = []
     for name in SOURCE_TABLES:
         original = tables[name]

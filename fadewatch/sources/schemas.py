@@ -1,4 +1,4 @@
-"""Declared schemas of the eight source tables (no inference anywhere)."""
+"""Declared schemas of the source tables and of the log of booking deliveries (no inference anywhere)."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("trans_id", L), ("account_id", L), ("date", I), ("type", S), ("operation", S),
         ("amount", D), ("balance", D), ("k_symbol", S), ("partner_bank", S), ("partner_account", S),
     ),
+    "delivery": _schema(("delivery_id", L), ("trans_id", L), ("received", I)),
     "account": _schema(("account_id", L), ("district_id", L), ("frequency", S), ("date", I)),
     "client": _schema(("client_id", L), ("birth_number", L), ("district_id", L)),
     "disp": _schema(("disp_id", L), ("client_id", L), ("account_id", L), ("type", S)),

@@ -68,8 +68,8 @@ def _file_system(spark: SparkSession, path: str):
 def input_state(spark: SparkSession, data_dir: str) -> str:
     """Names, sizes and change times of the source tables' files."""
     found = []
-    for table in SOURCE_TABLES:
-        folder, fs = _file_system(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    for name in (f"{table}.{kind}" for table in SOURCE_TABLES for kind in ("parquet", "csv")):
+        folder, fs = _file_system(spark, f"{data_dir.rstrip('/')}/{name}")
         if fs.exists(folder):
             files = fs.listFiles(folder, True)
             while files.hasNext():

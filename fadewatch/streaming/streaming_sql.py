@@ -17,3 +17,16 @@ SELECT account_id, {compact_date('date')} AS booking_date, CAST(COUNT(*) AS BIGI
 FROM (SELECT DISTINCT * FROM trans) t
 GROUP BY account_id, {compact_date('date')}
 """
+
+BOOKING_DELIVERY_LOG_SQL = f"""
+WITH d AS (
+    SELECT delivery.*, {compact_date('received')} AS received_date, booked.booking_date,
+           ROW_NUMBER() OVER (PARTITION BY trans_id ORDER BY received, delivery_id) = 1 AS is_new
+    FROM delivery LEFT JOIN (SELECT DISTINCT trans_id, {compact_date('date')} AS booking_date FROM trans) booked USING (trans_id)
+)
+SELECT received_date, CAST(COUNT(*) AS BIGINT) AS deliveries, CAST(COUNT(*) FILTER (WHERE is_new) AS BIGINT) AS new_bookings,
+       CAST(COUNT(*) FILTER (WHERE NOT is_new) AS BIGINT) AS repeated,
+       CAST(COUNT(*) FILTER (WHERE is_new AND booking_date < received_date) AS BIGINT) AS late_bookings,
+       CAST(COALESCE(MAX(received_date - booking_date) FILTER (WHERE is_new AND booking_date < received_date), 0) AS INT) AS max_delay_days
+FROM d GROUP BY received_date
+"""

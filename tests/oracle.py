@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("account", "card", "client", "disp", "district", "loan", "order_table", "trans")
+TABLES = ("account", "card", "client", "delivery", "disp", "district", "loan", "order_table", "trans")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -89,6 +89,12 @@ def test_feature_drift_matches_direct_psi(spark, odd_dir):
             cur = np.maximum(cur / cur.sum(), 1e-4)
             want = float(np.sum((cur - ref) * np.log(cur / ref)))
             assert drift[(snap, f)]["psi"] == pytest.approx(want, abs=1e-9)
+    districts = pdf.groupby("snapshot_date")["district_id"].apply(lambda x: x.value_counts(normalize=True))
+    ref = pdf.loc[pdf["split"] == "train", "district_id"].value_counts(normalize=True)
+    for snap in pdf["snapshot_date"].unique():
+        cur = districts[snap]
+        both = [(max(cur.get(d, 0), 1e-4), max(ref.get(d, 0), 1e-4)) for d in cur.index.union(ref.index)]
+        assert drift[(snap, "district_id")]["psi"] == pytest.approx(sum((a - b) * np.log(a / b) for a, b in both), abs=1e-9)
 
 
 def test_permuted_copies_are_permutations(spark):

@@ -1,8 +1,8 @@
 """Ordering and ranking operators against brute-force Python on small built rows.
 
 Rows include ties, one hot score shared by a third of the rows, nulls and
-single-row groups; small bucket sizes force the multi-bucket path that large
-inputs take.
+single-row groups; a given number of ranges spreads them over several tasks, as
+large inputs are.
 """
 
 from __future__ import annotations
@@ -59,13 +59,13 @@ def brute_ap(rows):
     return ap / total
 
 
-@pytest.mark.parametrize("bucket", [None, 16])
-def test_running_totals_match_cumulative_sums(spark, bucket):
+@pytest.mark.parametrize("partitions", [None, 25])
+def test_running_totals_match_cumulative_sums(spark, partitions):
     rng = random.Random(5)
     rows = [(rng.choice([1, 2, 2, 2, 3]), rng.randint(0, 40), i, rng.randint(-5, 9)) for i in range(400)]
     df = spark.createDataFrame(rows, "g int, k int, id int, v int")
     out = running_totals(df, [OrderKey("k", descending=True), OrderKey("id")], {"cum": F.col("v")},
-                         partition_by=("g",), rows_per_bucket=bucket).collect()
+                         partition_by=("g",), partitions=partitions).collect()
     got = {(r["g"], r["id"]): (r["cum"], r["_row_number"]) for r in out}
     expected = {}
     for g in {r[0] for r in rows}:
@@ -79,7 +79,7 @@ def test_running_totals_match_cumulative_sums(spark, bucket):
 def test_running_totals_global_order_with_nulls(spark):
     rows = [(None, 1), (3, 2), (None, 3), (1, 4), (3, 5)]
     df = spark.createDataFrame(rows, "k int, id int")
-    out = running_totals(df, [OrderKey("k"), OrderKey("id")], {}, rows_per_bucket=2).collect()
+    out = running_totals(df, [OrderKey("k"), OrderKey("id")], {}, partitions=3).collect()
     order = [r["id"] for r in sorted(out, key=lambda r: r["_row_number"])]
     # Spark sorts nulls first in ascending order.
     assert order == [1, 3, 4, 2, 5]
@@ -92,7 +92,7 @@ def test_exact_quantile_by_matches_sorted_values(spark, method):
             for g in ("a", "b", "c") for _ in range(rng.randint(1, 60))]
     rows.append(("solo", 4.0))
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r["g"]: r["quantile"] for r in exact_quantile_by(df, ("g",), "x", 0.9, method, rows_per_bucket=8)
+    got = {r["g"]: r["quantile"] for r in exact_quantile_by(df, ("g",), "x", 0.9, method, partitions=9)
            .collect()}
     for g in {r[0] for r in rows}:
         xs = sorted(r[1] for r in rows if r[0] == g and r[1] is not None)
@@ -104,19 +104,19 @@ def test_exact_quantile_by_matches_sorted_values(spark, method):
 
 def test_roc_auc_counts_ties_as_half(scored):
     rows = scored_rows()
-    assert roc_auc(scored, rows_per_bucket=8).first()["roc_auc"] == pytest.approx(brute_roc(rows))
+    assert roc_auc(scored, partitions=9).first()["roc_auc"] == pytest.approx(brute_roc(rows))
 
 
 def test_average_precision_is_stepwise(scored):
     rows = scored_rows()
-    assert average_precision(scored, rows_per_bucket=8).first()["average_precision"] == pytest.approx(brute_ap(rows))
+    assert average_precision(scored, partitions=9).first()["average_precision"] == pytest.approx(brute_ap(rows))
 
 
 def test_average_precision_by_group(spark):
     rows = scored_rows(240, seed=11)
     df = spark.createDataFrame([(r[0] % 3,) + r for r in rows],
                                "grp int, account_id long, snapshot_date long, score double, target_disengaged int")
-    got = {r["grp"]: r["average_precision"] for r in average_precision_by(df, ("grp",), rows_per_bucket=8).collect()}
+    got = {r["grp"]: r["average_precision"] for r in average_precision_by(df, ("grp",), partitions=9).collect()}
     for g in range(3):
         assert got[g] == pytest.approx(brute_ap([r for r in rows if r[0] % 3 == g]))
 
@@ -125,7 +125,7 @@ def test_targeting_table_uses_deterministic_tie_order(scored):
     rows = scored_rows()
     ordered = sorted(rows, key=lambda r: (-r[2], r[1], r[0]))
     fractions = (0.01, 0.1, 0.3, 0.34, 1.0)
-    got = {r["target_fraction"]: r for r in targeting_table(scored, fractions, rows_per_bucket=8).collect()}
+    got = {r["target_fraction"]: r for r in targeting_table(scored, fractions, partitions=9).collect()}
     positives = sum(r[3] for r in rows)
     for f in fractions:
         k = targeted_rows(len(rows), f)
