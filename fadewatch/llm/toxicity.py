@@ -6,6 +6,9 @@ of a known stem scores like the stem.  A linear-time scan finds all maximal
 segments of a text whose scores add up highest.  Extreme-value statistics turn a
 segment's score into the chance that clean text of this length has one as good;
 all segments together give the document's probability of being toxic.
+
+Where words aren't set apart by spaces, one may start at any character, so every
+character counts as a word made of itself and the characters after it.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +35,47 @@ MOST = 0.9999
 DRIFT = 0.5
 #: Words a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Letters of a word, at most; a longer run counts as text without spaces.
+LONGEST = 40
+#: Bytes of a word in text without spaces, at most: four ideographs or Thai characters, twelve Latin letters.
+REACH = 12
 SHORTEST = 2
 
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
-def words(text: str) -> list[bytes]:
-    return text.lower().encode().translate(LETTERS).split()
-
-
-def beginnings(word: bytes) -> list[bytes]:
+#: Ideographs, kana, emoji and the scripts of South East Asia: lines may break between them without a space.
+UNSPACED = r"[\p{lb=ID}\p{lb=CJ}\p{lb=NS}\p{lb=SA}\p{lb=EB}\p{lb=EM}]"
+#: What is left of a run without its non-ASCII punctuation and blanks: unspaced characters, or a word of others.
+RUNS = regex.compile(rf"(?V1)([{UNSPACED}--[\p{{P}}\p{{Z}}]]+)|[^{UNSPACED}\p{{P}}\p{{Z}}\p{{Cc}}\u200b]+")
+
+
+def words(text: str) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """Lower-cased words of ``text``, and the ranges of those that overlap because no spaces set them apart."""
+    found = text.lower().encode().translate(LETTERS).split()
+    if text.isascii() and max(map(len, found), default=0) <= LONGEST:
+        return found, []
+    out: list[bytes] = []
+    unspaced = []
+    for word in found:
+        if word.isascii() and len(word) <= LONGEST:
+            out.append(word)
+            continue
+        for run in RUNS.finditer(word.decode()):
+            part = run[0].encode()
+            if run[1] or len(run[0]) > LONGEST:
+                unspaced.append((len(out), len(out) + len(run[0])))
+                out.extend(part[i : i + REACH] for i, byte in enumerate(part) if byte & 0xC0 != 0x80)
+            else:
+                out.append(part)
+    return out, unspaced
+
+
+def beginnings(word: bytes) -> Iterator[bytes]:
     """``word``'s beginnings from the shortest on; the last has a blank and stands for the whole word."""
-    return [word[:k] for k in range(SHORTEST, len(word) + 1)] + [word + b" "]
+    for k in range(SHORTEST, len(word) + 1):
+        yield word[:k]
+    yield word + b" "
 
 
 class WordScores(dict):
@@ -52,13 +85,17 @@ class WordScores(dict):
         super().__init__()
         self.log_odds = log_odds
 
-    def __missing__(self, word: bytes) -> float:
-        score = 0.0
+    def known(self, word: bytes) -> bytes:
+        """The longest beginning of ``word`` that has log-odds."""
+        longest = b""
         for part in beginnings(word):
             if part not in self.log_odds:
                 break
-            score = self.log_odds[part]
-        self[word] = score - DRIFT
+            longest = part
+        return longest
+
+    def __missing__(self, word: bytes) -> float:
+        self[word] = self.log_odds.get(self.known(word), 0.0) - DRIFT
         return self[word]
 
 
@@ -101,15 +138,25 @@ class ToxicityModel:
         """Probability that ``text`` is toxic, and its significant segments (first word, end, surprise in nats).
 
         Log-odds are in nats, so among n words of clean text about n exp(-s)
-        segments score s or more.  A word that follows itself adds nothing.
+        segments score s or more.  A word that follows itself adds nothing, and of
+        overlapping words only the highest counts.
         """
-        found = words(text)
+        found, unspaced = words(text)
         if len(self.scores) > REMEMBERED:
             self.scores.clear()
         scores = np.fromiter(map(self.scores.__getitem__, found), float, len(found))
         for i in np.flatnonzero(scores[1:] > 0).tolist():
             if found[i] == found[i + 1]:
                 scores[i + 1] = -DRIFT
+        for a, b in unspaced:
+            best = end = a
+            for i in (a + np.flatnonzero(scores[a:b] > 0)).tolist():
+                if i < end and scores[i] <= scores[best]:
+                    scores[i] = -DRIFT
+                    continue
+                if i < end:
+                    scores[best] = -DRIFT
+                best, end = i, i + len(self.scores.known(found[i]).strip().decode(errors="replace"))
         chance = math.log(len(found) + 1)
         significant = [(a, b, s - chance) for a, b, s in maximal_segments(scores) if s > chance]
         p = math.exp(-sum(x for *_, x in significant))
@@ -130,14 +177,22 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = Counter(), Counter()
+
+        def summed() -> pa.RecordBatch:
+            parts = list(seen[0].keys() | seen[1].keys())
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array(parts, pa.binary()),
+                **{k: pa.array([c[p] for p in parts], pa.int64()) for k, c in zip(("clean", "toxic"), seen, strict=True)},
+            })
+
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                seen[toxic != 0].update({p for w in set(words(text)) for p in beginnings(w)} | {b""})
-        parts = list(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_pydict({
-            "part": pa.array(parts, pa.binary()),
-            **{k: pa.array([c[p] for p in parts], pa.int64()) for k, c in zip(("clean", "toxic"), seen, strict=True)},
-        })
+                seen[toxic != 0].update({p for w in set(words(text)[0]) for p in beginnings(w)} | {b""})
+                if len(seen[0]) + len(seen[1]) > REMEMBERED:
+                    yield summed()
+                    for counter in seen:
+                        counter.clear()
+        yield summed()
 
     counts = (
         texts.mapInArrow(counted, "part binary, clean long, toxic long").groupBy("part")

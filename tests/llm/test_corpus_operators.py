@@ -146,6 +146,22 @@ def test_toxic_stems_are_learned_and_found_in_new_words(spark, docs, empty):
     assert toxicity.fit(empty, spark.createDataFrame([], "doc_id long, toxic int")).passages("a")[0] == 0.5
 
 
+def test_toxic_words_are_found_inside_text_without_spaces(spark):
+    """Made-up texts: random ideographs or letters, and a rare sequence that stands for a toxic word."""
+    def unspaced(seed, letters, toxic, n=400):
+        text = "".join(letters[i] for i in np.random.default_rng(seed).integers(0, len(letters), n))
+        return text[: n // 2] + toxic + text[n // 2 :]
+
+    for letters, toxic in ((([chr(0x4E00 + i) for i in range(300)] + ["。"]), "龍龜"), ([chr(c) for c in range(0xE01, 0xE2F)], "ฯะา"), ("abcdefghijklm", "zqzqz")):
+        texts = [unspaced(i, letters, toxic * (i % 4 == 0)) for i in range(200)]
+        known = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        model = toxicity.fit(known, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int"))
+        found = [[model.passages(unspaced(i, letters, word))[0] > 0.7 for i in range(900, 940)] for word in (toxic, "")]
+        assert sum(found[0]) >= 38 and sum(found[1]) <= 2
+        words, _ = toxicity.words(unspaced(1, letters, "", 100_000))
+        assert sum(map(len, words)) <= 100_000 * toxicity.REACH
+
+
 def test_languages_of_held_out_texts(spark, empty):
     parts = {"aa": ["the", "ing", "ough", "and"], "bb": ["sch", "ung", "keit", "ein"]}
     rng = np.random.default_rng(1)
