@@ -146,6 +146,14 @@ def test_toxic_stems_are_learned_and_found_in_new_words(spark, docs, empty):
     assert toxicity.fit(empty, spark.createDataFrame([], "doc_id long, toxic int")).passages("a")[0] == 0.5
 
 
+def test_rare_toxic_words_count_if_asked_for(spark):
+    texts = [sentence(i, 40) + (" vilgrumpo" if i == 0 else "") for i in range(40)]
+    known = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40)], "doc_id long, toxic int")
+    assert b"vilgrumpo" not in toxicity.fit(known, labels).log_odds
+    assert toxicity.fit(known, labels, least_toxic=1).log_odds[b"vilgrumpo"] > 1
+
+
 def test_toxic_words_are_found_inside_text_without_spaces(spark):
     """Made-up texts: random ideographs or letters, and a rare sequence that stands for a toxic word."""
     def unspaced(seed, letters, toxic, n=400):
