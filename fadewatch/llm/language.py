@@ -80,23 +80,29 @@ class LanguageModel:
 def fit(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """A model from ``text`` and ``lang``, with about ``sample_rows`` texts per language, chosen by a hash of the text.
 
-    Rows with a null text or language, or without letters, are left out.
+    Copies of a text count once.  Rows with a null text or language, or without letters, are left out.
     Without any other rows all texts are undetermined.
     """
-    rows = documents.where("text is not null and lang is not null").select("lang", "text")
-    sizes = rows.groupBy("lang").count()
+    rows = documents.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").count()
     # one row per language; a shuffle by language would send most texts to a few tasks
     sample = rows.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("count") <= sample_rows << 20
-    ).select("lang", "text")
+        F.pmod("hash", F.lit(1 << 20)) * F.col("count") <= sample_rows << 20
+    ).select("lang", "text", "hash")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[str, int]] = set()
         for batch in batches:
-            kept = [(lang, text) for lang, text in zip(*(batch[c].to_pylist() for c in ("lang", "text")), strict=True) if LETTER.search(text)]
-            grams = [zlib.compress(gram_counts(text).astype("<u4").tobytes(), 1) for _, text in kept]
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in kept], pa.string()), pa.array(grams, pa.binary())], ["lang", "grams"])
-
-    found = sample.mapInArrow(counted, "lang string, grams binary").toPandas()
+            kept = []
+            for lang, key, text in zip(*(batch[c].to_pylist() for c in ("lang", "hash", "text")), strict=True):
+                if (lang, key) not in seen and LETTER.search(text):
+                    kept.append((lang, key, zlib.compress(gram_counts(text).astype("<u4").tobytes(), 1)))
+                seen.add((lang, key))
+            columns = [pa.array([row[i] for row in kept], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "hash", "grams"])
+
+    # each task passes a text on once, so copies are dropped before the shuffle
+    found = sample.mapInArrow(counted, "lang string, hash long, grams binary").dropDuplicates(["lang", "hash"]).toPandas()
     if found.empty:
         return LanguageModel(np.zeros(1 << BITS), np.zeros((0, 1 << BITS)), [], np.zeros(0))
     found = found.sort_values(["lang", "grams"])

@@ -180,6 +180,12 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.fit(empty.withColumn("lang", F.lit("aa"))).predict(["abc"])[0][0] == "und"
 
 
+def test_copies_of_a_text_do_not_displace_others_of_its_language(spark):
+    texts = [sentence(i, 20) for i in range(61)]
+    model = language.fit(spark.createDataFrame([("aa", t) for t in texts + texts[:1] * 3000], "lang string, text string"), sample_rows=100)
+    assert round(math.exp(model.weights.max() - 0.1)) - 1 == len(texts)  # the weight of letters that no fitted text has
+
+
 def test_shards_are_gapless_and_grow_only_into_the_new_one(docs, empty):
     rows = sharding.shard(docs.select("doc_id"), "doc_id", 4).collect()
     slots = defaultdict(list)
