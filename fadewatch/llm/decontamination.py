@@ -105,7 +105,7 @@ class Windows:
 
 
 def _matches(windows: Windows, row: dict, reach: int) -> tuple[np.ndarray, ...]:
-    """Phrase matches (window, start) and proximity matches (window, position of the rarest word) in a block."""
+    """Phrase matches (window, start), and those and proximity matches (window, position of the rarest word) in a block."""
     counts = np.frombuffer(row["counts"], "<u4").astype(np.int64)
     terms = row["terms"].split()
     local = dict(zip(terms, range(len(terms)), strict=True))
@@ -119,7 +119,7 @@ def _matches(windows: Windows, row: dict, reach: int) -> tuple[np.ndarray, ...]:
     ids, used = ids[alive], used[alive]
     rarity = np.where(used, counts[ids], np.iinfo(np.int64).max)
     order = np.argsort(rarity, axis=1, kind="stable")
-    span = int(counts.sum()) + 2 * reach + 1
+    span = int(counts.sum()) + 2 * max(reach, windows.terms.shape[1]) + 1
     postings = np.repeat(np.arange(len(counts)) * span, counts) + np.frombuffer(row["positions"], "<u4")
     first = np.cumsum(counts) - counts
 
@@ -131,6 +131,7 @@ def _matches(windows: Windows, row: dict, reach: int) -> tuple[np.ndarray, ...]:
     low, high = np.r_[0, ends][doc], ends[doc]
     start = at - order[:, 0][window]
     exact = (start >= low) & (start + windows.length[alive][window] <= high)
+    close = np.ones(len(window), bool)
     postings = np.append(postings, np.iinfo(np.int64).max)
     for k in range(1, order.shape[1]):
         column = order[:, k][window]
@@ -138,8 +139,9 @@ def _matches(windows: Windows, row: dict, reach: int) -> tuple[np.ndarray, ...]:
         base = ids[window, column] * span
         near = postings[np.searchsorted(postings, base + np.maximum(at - reach, low))] < base + np.minimum(at + reach + 1, high)
         exact &= ~more | (postings[np.searchsorted(postings, base + start + column)] == base + start + column)
-        left = np.flatnonzero(near | ~more)
-        window, at, start, low, high, exact = (x[left] for x in (window, at, start, low, high, exact))
+        close &= near | ~more
+        left = np.flatnonzero(close | exact)
+        window, at, start, low, high, exact, close = (x[left] for x in (window, at, start, low, high, exact, close))
     return alive[window[exact]], start[exact], alive[window], at
 
 

@@ -104,6 +104,15 @@ def test_benchmark_windows_are_found_as_phrases_and_nearby(spark, empty):
     assert decontamination.contamination(empty, items).count() == 0
 
 
+def test_phrases_longer_than_the_reach_are_found(spark):
+    item = "rare two three four five six seven eight nine ten eleven twelve last"
+    texts = [f"x {item} y", " ".join(item.split()[1:] * 2), f"{item.split()[0]} x {item[5:]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r["doc_id"]: (r["n_hit"], r["phrase_items"], r["near_items"]) for r in decontamination.contamination(docs, items, size=13).collect()}
+    assert found == {0: (13, ["7"], ["7"]), 1: (0, [], []), 2: (0, [], [])}
+
+
 def test_fingerprints_within_the_radius_share_a_component(spark, empty):
     rng = np.random.default_rng(5)
     prints = rng.integers(0, 1 << 63, 40).astype(np.uint64)
