@@ -30,10 +30,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    """The document with the smallest id of each group of near duplicates; different texts may share an id."""
+    groups = simhash.near_duplicates(docs, shingle=3, radius=2).where("doc_id = component_id")
+    kept = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    key = ["doc_id", "text_hash"]
+    found = docs.withColumn("text_hash", F.xxhash64("text")).join(kept.hint("merge"), key, "left_semi").dropDuplicates(key)
+    return found.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

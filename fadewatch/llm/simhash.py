@@ -47,15 +47,17 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) per row; null texts count as empty."""
+    """``doc_id, text_hash, fingerprint`` (the 64 bits as a signed long) per row; null texts count as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(x.as_py() or b"", shingle) for x in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_hash"], pa.array(prints, pa.int64())], ["doc_id", "text_hash", "fingerprint"]
+            )
 
-    rows = documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as binary) text")
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = documents.selectExpr("cast(doc_id as bigint) doc_id", "xxhash64(text) text_hash", "cast(text as binary) text")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def within_radius(prints: np.ndarray, end: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -158,13 +160,14 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` per row of ``documents``.
+    """``doc_id, text_hash, fingerprint, component, component_id`` per row of ``documents``.
 
     Fingerprints link at ``radius`` or fewer differing bits; ``component_id`` is
     the smallest ``doc_id`` reachable through links, the document's own included.
     Null and empty texts have fingerprint zero, which links like any other.  Rows
     without id get a component like others, but never name one, unless it holds
-    none with an id (then null).  An empty table gives no rows.
+    none with an id (then null).  ``component`` tells components apart even if ids
+    repeat, and ``text_hash`` (XXH64) rows with the same id.  An empty table gives no rows.
     """
     if not 1 <= radius < BANDS:
         raise ValueError(f"radius must lie between 1 and {BANDS - 1}")
@@ -175,6 +178,6 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
     )
     named = member.groupBy("component").agg(F.min("least").alias("component_id"))
-    return rows.join(member.join(named, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    return rows.join(member.join(named, "component").select("fingerprint", "component", "component_id"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component", "component_id"
     )

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fadewatch.llm import (
     decontamination, language, language_model, line_dedup, neighbours, packing, sharding, simhash, token_counts, toxicity,
 )
@@ -135,6 +136,13 @@ def test_repeated_and_blank_texts_are_near_duplicates(docs):
     assert (found[0], found[1], found[2], found[5]) == (0, 0, 0, 4) and len(found) == len(TEXTS) + 1
 
 
+def test_different_texts_with_the_same_id_are_no_near_duplicates(spark):
+    rows = [(1, sentence(1, 60)), (1, sentence(2, 60)), (1, sentence(1, 60)), (2, sentence(2, 60)), (3, sentence(3, 60)), (None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[1], rows[4], rows[5]])
+
+
 def test_segments_have_the_largest_sums():
     for seed in range(20):
         scores = np.random.default_rng(seed).integers(-4, 4, 40).astype(float)
