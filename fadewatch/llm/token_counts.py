@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 from operator import mul
 
 import pyarrow as pa
@@ -22,10 +24,15 @@ from fadewatch.llm.tables import in_chunks
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Characters whose class (letter, number, space, other) is the same in every
-#: Unicode version in use; texts with others are cut by the tokenizer itself.
+#: Unicode version in use; texts with others get the tokenizer's own pre-tokens.
 SETTLED = "\u0000-ԯ -⁯　-〩ぁ-ゖァ-ヺ一-鿪가-힣"
 UNSETTLED = regex.compile(f"[^{SETTLED}]")
 
+#: Characters that the tokenizer cuts into pre-tokens at once, or up to the next space after them.
+HELD_CHARS = 100_000
+#: A pre-token always ends before a space that follows another character.
+END = regex.compile(r"\S(?= )")
+
 #: Pre-tokens a worker remembers before it starts afresh (about 170 bytes each).
 REMEMBERED = 1_000_000
 
@@ -40,7 +47,7 @@ class PieceCounter:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, added)) or r"(?!)")
         self.pieces: dict[str, int] = {}
 
@@ -51,18 +58,36 @@ class PieceCounter:
             _counters[path] = cls(path)
         return _counters[path]
 
+    def own_pre_tokens(self, text: str) -> Iterator[str]:
+        """The tokenizer's pre-tokens of a text without special strings."""
+        start = 0
+        while start < len(text):
+            end = END.search(text, start + HELD_CHARS)
+            part = text[start : end.end() if end else len(text)]
+            for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part):
+                yield part[a:b]
+            start += len(part)
+
+    def frequencies(self, text: str) -> Counter[str]:
+        """How often ``text`` has each pre-token; special strings are pre-tokens of their own."""
+        found: Counter[str] = Counter()
+        start = 0
+        for special in chain(self.special.finditer(text), [None]):
+            part = text[start : special.start() if special else len(text)]
+            found.update(self.own_pre_tokens(part) if UNSETTLED.search(part) else PRE_TOKEN.findall(part))
+            if special:
+                found[special[0]] += 1
+                start = special.end()
+        return found
+
     def counts(self, texts: list[str]) -> list[int]:
-        plain = [not (UNSETTLED.search(t) or self.special.search(t)) for t in texts]
-        frequencies = [Counter(PRE_TOKEN.findall(t)) if ok else None for t, ok in zip(texts, plain, strict=True)]
+        frequencies = [self.frequencies(t) for t in texts]
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
-        new = list({p for f in frequencies if f for p in f if p not in self.pieces})
+        new = list({p for f in frequencies for p in f if p not in self.pieces})
         self.pieces.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
         pieces = self.pieces.__getitem__
-        return [
-            len(self.tokenizer.encode(t, add_special_tokens=False)) if f is None else sum(map(mul, map(pieces, f), f.values()))
-            for t, f in zip(texts, frequencies, strict=True)
-        ]
+        return [sum(map(mul, map(pieces, f), f.values())) for f in frequencies]
 
 
 def token_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:

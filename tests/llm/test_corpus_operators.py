@@ -56,6 +56,23 @@ def test_token_counts_equal_the_tokenizer(docs, empty):
     assert token_counts.token_counts(empty, path).count() == 0
 
 
+def test_all_scripts_and_special_strings_are_counted_by_pre_token(monkeypatch):
+    path = vocabulary("byte_bpe_50k.json")
+    plain, counter = Tokenizer.from_file(path), token_counts.PieceCounter(path)
+    alphabet = ["€", "😀", "👩‍👩‍👧", "नमस्ते", "مرحبا", "ไทย", "é", "e\u0301", " ", "  ", "\n", "\t ", "\u3000", "\xa0", "it's", "'ll", "12", "٣", "Ⅷ", "<|endoftext|>", "<|", "word", "。", "\x1c", "\x85"]
+    texts = ["".join(alphabet[i] for i in np.random.default_rng(seed).integers(0, len(alphabet), 60)) for seed in range(300)]
+    expected = [len(plain.encode(t, add_special_tokens=False).ids) for t in texts]
+
+    class Cutter:
+        """The tokenizer without a way to encode whole texts."""
+        pre_tokenizer, encode_batch_fast = counter.tokenizer.pre_tokenizer, counter.tokenizer.encode_batch_fast
+
+    counter.tokenizer = Cutter()
+    for held in (token_counts.HELD_CHARS, 5):
+        monkeypatch.setattr(token_counts, "HELD_CHARS", held)
+        assert counter.counts(texts) == expected
+
+
 def test_packing_holds_every_id_once_and_pads_nothing(docs, empty):
     path = vocabulary("word_bpe_49k.json")
     plain, found, windows = Tokenizer.from_file(path), defaultdict(dict), defaultdict(dict)
