@@ -6,12 +6,16 @@ per document, piece or match, with digests in place of texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadewatch.llm import decontamination, language, language_model, line_dedup, neighbours, packing, sharding, simhash, token_counts, toxicity
+from fadewatch.llm import chat, decontamination, language, language_model, line_dedup, neighbours, packing, sharding, simhash, token_counts, toxicity
 from fadewatch.llm.tables import read, remainder
 
 #: Documents with this probability of being toxic count as toxic.
@@ -112,3 +116,35 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def digest_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation and of what is learned from it, read back from its training windows."""
+    names = ["conversation", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows"]
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = (row for batch in batches for row in batch.to_pylist())
+        for conversation, group in groupby(windows, lambda window: window["conversation"]):
+            turns, loss = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = n_windows = 0
+            for window in group:
+                text = window["text"]
+                for role, said in chat.read_turns(text)[window["n_repeated"]:]:
+                    turns.update(f"{role}\n{said}\n".encode())
+                    n_turns += 1
+                for span in window["loss"]:
+                    said = chat.unescape(text[span["start"]:span["end"]])
+                    loss.update(said.encode())
+                    loss_chars += len(said)
+                formatted_chars += len(text)
+                n_windows += 1
+            row = (conversation, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows)
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names)
+
+    windows = chat.conversation_windows(conversations, vocabulary("byte_bpe_50k.json"))
+    ordered = windows.repartition("conversation").sortWithinPartitions("conversation", "first")
+    found = ordered.mapInArrow(read_back, (
+        "conversation string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_windows long"
+    ))
+    conv_id = F.when(F.col("conversation") != "0", F.expr("substring(conversation, 2)")).cast("long")
+    return found.select(conv_id.alias("conv_id"), *names[1:])

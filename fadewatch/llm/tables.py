@@ -19,11 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the session's shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor costs no recomputation, and values
-    that depend on how rows were dealt out stay as they were written.
+    that depend on how rows were dealt out stay as they were written.  The folder
+    goes when the application ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}/{name}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}")
+    path = f"{folder}/{name}"
     df.write.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
