@@ -25,11 +25,12 @@ def write_booking_layout(store: TableStore, bookings: DataFrame, name: str, rows
     """Store ``bookings`` (must carry ``account_id`` and ``booking_date``) in the lookup layout
     and return the stored table (without the helper month column)."""
     with_month = bookings.withColumn(MONTH_COLUMN, F.date_format(F.trunc("booking_date", "month"), "yyyy-MM"))
-    n = bookings.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid = with_month.repartitionByRange(int(n), MONTH_COLUMN, "account_id", "booking_date", "trans_id")
+    laid = with_month.repartitionByRange(MONTH_COLUMN, "account_id", "booking_date", "trans_id")
+    path = store.new_version(name)
     laid.sortWithinPartitions(MONTH_COLUMN, "account_id", "booking_date").write.option(
         "maxRecordsPerFile", rows_per_file
-    ).partitionBy(MONTH_COLUMN).parquet(store.new_version(name))
+    ).partitionBy(MONTH_COLUMN).parquet(path)
+    store.finish(path, with_month.schema)
     return stored_bookings(store, name)
 
 

@@ -10,15 +10,19 @@ so that results follow their input.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fadewatch.config import DEFAULTS, SOURCE_TABLES, Settings
 
 STORE_CONF = "spark.fadewatch.store.dir"
+#: File of a complete version that holds its columns, so that a table without rows can be read too.
+SCHEMA_FILE = "_schema.json"
 
 
 class MissingTableError(RuntimeError):
@@ -103,13 +107,29 @@ class TableStore:
         """A folder for a new version of ``name``."""
         return f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
+    def finish(self, path: str, schema: T.StructType) -> DataFrame:
+        """Mark the version at ``path`` as complete and read it."""
+        target, fs = _file_system(self.spark, f"{path}/{SCHEMA_FILE}")
+        out = fs.create(target)
+        out.writeBytes(schema.json())
+        out.close()
+        return self.load(path)
+
+    def load(self, path: str) -> DataFrame:
+        """A complete version of a table."""
+        source, fs = _file_system(self.spark, f"{path}/{SCHEMA_FILE}")
+        found = fs.open(source)
+        schema = T.StructType.fromJson(json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(found, "UTF-8")))
+        found.close()
+        return self.spark.read.schema(schema).parquet(path)
+
     def latest(self, name: str) -> str | None:
-        """The latest complete version's folder (one with a success marker), if there is any."""
+        """The latest complete version's folder, if there is any."""
         folder, fs = _file_system(self.spark, self.path(name))
         if not fs.exists(folder):
             return None
         versions = sorted((f.getPath().toString() for f in fs.listStatus(folder)), reverse=True)
-        return next((v for v in versions if fs.exists(_file_system(self.spark, f"{v}/_SUCCESS")[0])), None)
+        return next((v for v in versions if fs.exists(_file_system(self.spark, f"{v}/{SCHEMA_FILE}")[0])), None)
 
     def write(self, df: DataFrame, name: str, partition_by: tuple = (), sort_within: tuple = ()) -> DataFrame:
         """Store ``df`` as the new version of table ``name`` and return a DataFrame reading it back."""
@@ -119,7 +139,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.finish(path, df.schema)
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
@@ -136,7 +156,7 @@ class TableStore:
             raise MissingTableError(
                 f"stored table '{name}' not found at {self.path(name)}; run the '{producer or name}' job first"
             )
-        return self.spark.read.parquet(path)
+        return self.load(path)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
