@@ -2,8 +2,8 @@
 
 Documents are tokenized once, in chunks of numbered words.  N-gram counts lie in
 partitioned tables: each chunk sends every distinct n-gram once, with its count,
-to the partition of its hash and gets the corpus-wide count back, so a very common
-word is no hot spot.  A word's probability is the discounted share of its bigram,
+to the range of its hash and gets the corpus-wide count back, so a very common
+word is no hot spot.  Many chunks are merged in levels.  A word's probability is the discounted share of its bigram,
 or else its own discounted share times the history's back-off weight.  That weight
 hands out exactly the mass which discounting took, so every history's
 probabilities sum to one.
@@ -29,8 +29,9 @@ from fadewatch.llm.tables import stored
 
 #: Tokens of a chunk, unless a single text has more.
 CHUNK_TOKENS = 1_000_000
-#: Tokens of the corpus for each partition of the tables.
-PART_KEYS = 1_000_000
+#: Ranges that a chunk's n-grams are sent in, and chunks that are merged at once.
+FAN_BITS = 8
+FAN = 1 << FAN_BITS
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
@@ -86,11 +87,90 @@ class Chunk:
         return np.add.reduceat(values.astype(float), np.r_[0, self.ends[:-1]])
 
 
-def dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of ``keys``, and where each part's range of them starts and the last one ends."""
-    order = np.argsort(keys, kind="stable")
-    bounds = [min((p << 64) // parts, (1 << 64) - 1) for p in range(parts)]
-    return order, np.r_[np.searchsorted(keys[order], np.array(bounds, np.uint64)), len(keys)]
+PIECE = "node long, kind int, slot long, keys binary, values array<binary>, asked binary"
+PIECES = pa.schema({
+    "node": pa.int64(), "kind": pa.int32(), "slot": pa.int64(), "keys": pa.binary(), "values": pa.list_(pa.binary()), "asked": pa.binary(),
+})
+
+
+def cut(node: int, kind: int, keys: np.ndarray, values: list[np.ndarray], asked: np.ndarray | None = None, bits: int = FAN_BITS) -> list[dict]:
+    """Sorted ``keys`` with their values as pieces, one per range of the keys' first ``bits`` bits."""
+    if not len(keys):
+        return []
+    slots = keys >> np.uint64(64 - bits)
+    starts = np.flatnonzero(np.r_[True, slots[1:] != slots[:-1]])
+    return [{
+        "node": node, "kind": kind, "slot": int(slots[a]), "keys": pack(np.diff(keys[a:b], prepend=np.uint64(0))),  # small steps take less room
+        "values": [pack(v[a:b].astype(float).view("<u8")) for v in values], "asked": None if asked is None else np.packbits(asked[a:b]).tobytes(),
+    } for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)]
+
+
+def _merged(rows: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
+    """Where each piece's keys stand among the distinct ones, those, and the sums of their values."""
+    keys = [np.cumsum(unpack(x), dtype=np.uint64) for x in rows["keys"]]
+    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = [np.bincount(where, np.concatenate([unpack(x).view(float) for x in column]), len(distinct)) for column in zip(*rows["values"], strict=True)]
+    return np.split(where, np.cumsum([len(k) for k in keys])[:-1]), distinct, sums
+
+
+def _answers(rows: pd.DataFrame, where: list[np.ndarray], sums: list[np.ndarray]) -> pd.DataFrame:
+    """For each piece, the sums of the keys that it asks for."""
+    wanted = [w if a is None else w[np.unpackbits(np.frombuffer(a, np.uint8), count=len(w)).astype(bool)] for w, a in zip(where, rows["asked"], strict=True)]
+    return pd.DataFrame({
+        "node": rows["node"].astype("Int64"), "kind": rows["kind"], "slot": rows["slot"],
+        "sums": [[pack(s[w].view("<u8")) for s in sums] for w in wanted], "of_count": None,
+    })
+
+
+def sums_by_key(pieces: DataFrame, nodes: int, bits: int = FAN_BITS) -> DataFrame:
+    """``node, kind, slot, sums`` per piece: its keys' sums over all ``nodes``.  Rows without a node hold counts of counts.
+
+    Up to ``FAN`` nodes meet range by range.  More are merged in groups of about that many
+    first, whose ranges are cut finer and summed in the same way; then each group
+    answers its members.  So a node sends and gets at most ``FAN`` pieces per level,
+    and a task holds about as many keys as one node, however many nodes there are.
+    """
+    schema = "node long, kind int, slot long, sums array<binary>, of_count array<long>"
+
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        where, _, sums = _merged(rows)
+        of_count = np.bincount(np.minimum(sums[0], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)
+        stats = pd.DataFrame({
+            "node": pd.array([None], "Int64"), "kind": rows["kind"].iloc[:1].to_numpy(), "slot": rows["slot"].iloc[:1].to_numpy(),
+            "sums": None, "of_count": [[*of_count.tolist(), int(sums[0].sum())]],
+        })
+        return pd.concat([_answers(rows, where, sums), stats])
+
+    if nodes <= FAN:
+        return pieces.groupBy("kind", "slot").applyInPandas(summed, schema)
+
+    groups = math.ceil(nodes / FAN)
+    filed = stored(pieces.withColumn("member_of", F.pmod(F.xxhash64("node"), F.lit(groups))), "pieces")
+
+    def merged(rows: pd.DataFrame) -> pd.DataFrame:
+        _, keys, sums = _merged(rows)
+        return pd.DataFrame(cut(int(rows["member_of"].iloc[0]), int(rows["kind"].iloc[0]), keys, sums, bits=bits + FAN_BITS))
+
+    def answered(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        where, _, _ = _merged(rows)
+        found = found.sort_values("part")
+        return _answers(rows, where, [np.concatenate([unpack(x).view(float) for x in column]) for column in zip(*found["sums"], strict=True)])
+
+    by = ["kind", "member_of", "slot"]
+    whole = stored(sums_by_key(filed.groupBy(*by).applyInPandas(merged, PIECE), groups, bits + FAN_BITS), "group-sums")
+    found = whole.where("node is not null").select("kind", F.col("node").alias("member_of"), F.shiftright("slot", FAN_BITS).alias("slot"), F.col("slot").alias("part"), "sums")
+    return filed.groupBy(*by).cogroup(found.groupBy(*by)).applyInPandas(answered, schema).union(whole.where("node is null"))
+
+
+def _gathered(answers: list[dict], kind: int) -> list[np.ndarray]:
+    """The sums that a node got for one kind of key, in the order of its sorted keys."""
+    mine = sorted((a for a in answers or [] if a["kind"] == kind), key=lambda a: a["slot"])
+    return [np.concatenate([unpack(x).view(float) for x in column]) for column in zip(*(a["sums"] for a in mine), strict=True)]
+
+
+def _by_node(sums: DataFrame) -> DataFrame:
+    """``chunk, answers``: at most ``FAN`` answers per kind and chunk."""
+    return sums.where("node is not null").groupBy(F.col("node").alias("chunk")).agg(F.collect_list(F.struct("kind", "slot", "sums")).alias("answers"))
 
 
 def tokenize(documents: DataFrame, learned: Column) -> DataFrame:
@@ -140,48 +220,16 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def ngram_counts(chunks: DataFrame, parts: int) -> DataFrame:
-    """Corpus-wide counts of every chunk's words and word pairs: ``chunk, kind, part, totals, owned``.
-
-    ``owned`` marks the n-grams for which this chunk stands, one chunk for each.
-    Rows without a chunk hold a part's counts of counts.
-    """
-
+def ngrams(chunks: DataFrame) -> DataFrame:
+    """Pieces with the counts of every chunk's words and word pairs."""
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = Chunk(row)
-            out = []
             for kind in (WORDS, PAIRS):
-                order, starts = dealt(chunk.keys[kind], parts)
-                keys, counts = chunk.keys[kind][order], chunk.counts[kind][order]
-                for part, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
-                    if a < b:  # differences of sorted keys have fewer bytes
-                        out.append((row["chunk"], kind, part, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*out, strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                ["chunk", "kind", "part", "steps", "counts"],
-            )
+                order = np.argsort(chunk.keys[kind], kind="stable")
+                yield pa.RecordBatch.from_pylist(cut(row["chunk"], kind, chunk.keys[kind][order], [chunk.counts[kind][order]]), PIECES)
 
-    def summed(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(unpack(x), dtype=np.uint64) for x in rows.steps]
-        counts = np.concatenate([unpack(x) for x in rows.counts])
-        distinct, first, where = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        totals = np.bincount(where, counts, len(distinct)).astype(np.int64)
-        owned = np.zeros(len(where), np.uint8)
-        owned[first] = 1
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        kind, part = int(rows.kind.iloc[0]), int(rows.part.iloc[0])
-        of_count = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        out = pd.DataFrame({
-            "chunk": rows.chunk, "kind": kind, "part": part, "totals": [pack(x) for x in np.split(totals[where], cuts)],
-            "owned": [x.tobytes() for x in np.split(owned, cuts)], "of_count": None,
-        })
-        stats = pd.DataFrame({"chunk": [None], "kind": kind, "part": part, "of_count": [[*of_count.tolist(), int(totals.sum())]]})
-        return pd.concat([out.astype({"chunk": "Int64"}), stats.astype({"chunk": "Int64"})])
-
-    return chunks.mapInArrow(sent, "chunk long, kind int, part int, steps binary, counts binary").groupBy("kind", "part").applyInPandas(
-        summed, "chunk long, kind int, part int, totals binary, owned binary, of_count array<long>"
-    )
+    return chunks.mapInArrow(sent, PIECE)
 
 
 def log_probabilities(documents: DataFrame, learned: Column) -> DataFrame:
@@ -195,104 +243,79 @@ def log_probabilities(documents: DataFrame, learned: Column) -> DataFrame:
     gives no rows.
     """
     chunks = stored(tokenize(documents, learned), "chunks")
-    tokens = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
-    parts = max(1, math.ceil(tokens / PART_KEYS))
-    counts = stored(ngram_counts(chunks, parts), "ngram-counts")
+    nodes = chunks.count()
+    counts = stored(sums_by_key(ngrams(chunks), nodes), "ngram-counts")
     stats = np.zeros((2, DISCOUNTED + 4), np.int64)
-    for row in counts.where("chunk is null").select("kind", F.posexplode("of_count")).groupBy("kind", "pos").agg(F.sum("col").alias("n")).collect():
+    for row in counts.where("node is null").select("kind", F.posexplode("of_count")).groupBy("kind", "pos").agg(F.sum("col").alias("n")).collect():
         stats[row["kind"], row["pos"]] = row["n"]
     total, distinct = int(stats[WORDS, -1]), int(stats[WORDS, 1:-1].sum())
     factors = [discounts(s[: DISCOUNTED + 2]) for s in stats]
-    kept = float((factors[WORDS][1:-1] * np.arange(1, DISCOUNTED + 1) * stats[WORDS, 1 : DISCOUNTED + 1]).sum())
-    kept += total - float((np.arange(1, DISCOUNTED + 1) * stats[WORDS, 1 : DISCOUNTED + 1]).sum())
-    unknown = 1 - kept / (total + 1)  # one virtual token keeps this above zero
+    few = np.arange(1, DISCOUNTED + 1) * stats[WORDS, 1 : DISCOUNTED + 1]
+    unknown = (float(((1 - factors[WORDS][1:-1]) * few).sum()) + 1) / (total + 1)  # one virtual token keeps this above zero
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = Chunk(row)
-            n, owned = {}, {}
+            n, order = {}, {}
             for kind in (WORDS, PAIRS):
-                order, _ = dealt(chunk.keys[kind], parts)
-                answers = sorted((a for a in row["answers"] if a["kind"] == kind), key=lambda a: a["part"])
-                n[kind], owned[kind] = np.zeros(len(order), np.int64), np.zeros(len(order), bool)
-                n[kind][order] = np.concatenate([unpack(a["totals"]) for a in answers])
-                owned[kind][order] = np.concatenate([np.frombuffer(a["owned"], np.uint8) for a in answers])
+                order[kind] = np.argsort(chunk.keys[kind], kind="stable")
+                n[kind] = np.zeros(len(order[kind]), np.int64)
+                n[kind][order[kind]] = _gathered(row["answers"], kind)[0]
             words, pairs = n[WORDS], n[PAIRS]
             share = np.where(words > 0, factors[WORDS][np.minimum(words, DISCOUNTED + 1)] * words / (total + 1), unknown)
             seen = pairs > 0
-            direct = factors[PAIRS][np.minimum(pairs, DISCOUNTED + 1)] * pairs / (words[chunk.first] + 1)
-            score = np.log10(np.where(seen, direct, share[chunk.second]))
+            factor = factors[PAIRS][np.minimum(pairs, DISCOUNTED + 1)]
+            score = np.log10(np.where(seen, factor * pairs, share[chunk.second]) / (words[chunk.first] + 1))
             base = np.log10((words + 1) / (total + distinct + 1))
-            docs = len(chunk.ends)
-            out = [{
-                "part": -1, "chunk": row["chunk"], "rows": [
-                    dict(zip(("row", "doc_id", "learned", "n_tokens", "n_known", "base_score", "score"), x, strict=True)) for x in zip(
-                        range(docs), row["doc_ids"], row["learned"], row["lengths"],
-                        chunk.per_document(words[chunk.tokens] > 0).astype(int).tolist(), chunk.per_document(base[chunk.tokens]).tolist(),
-                        chunk.per_document(score[chunk.pair]).tolist(), strict=True,
-                    )
-                ],
-            }]
-            # what each history has given away, and which documents need its back-off weight
-            mine = owned[PAIRS] & seen
-            taken = np.bincount(chunk.first[mine], direct[mine], len(words))
-            lower = np.bincount(chunk.first[mine], share[chunk.second[mine]], len(words))
+            # Each occurrence of a pair leaves some mass to its history, and brings its part of what unseen successors can't get.
+            here = chunk.counts[PAIRS]
+            left = np.bincount(chunk.first, here * (1 - factor), len(words))
+            covered = np.bincount(chunk.first, here / np.maximum(pairs, 1) * share[chunk.second], len(words))
             backs = np.flatnonzero(~seen[chunk.pair])
-            need, times = np.unique(
-                np.searchsorted(chunk.ends, backs, "right") * len(words) + chunk.first[chunk.pair[backs]], return_counts=True
-            )
-            order, starts = dealt(chunk.hashes, parts)
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            at = place[need % len(words)]
-            by = np.argsort(at, kind="stable")
-            cuts = np.searchsorted(at[by], starts)
-            for part in range(parts):
-                a, b = starts[part], starts[part + 1]
-                which = order[a:b]
-                entry = by[cuts[part] : cuts[part + 1]]
-                used = (lower[which] > 0) | np.isin(np.arange(a, b), at[entry])
-                if used.any():
-                    number = np.cumsum(used) - 1
-                    out.append({
-                        "part": part, "chunk": row["chunk"], "histories": pack(np.diff(chunk.hashes[which[used]], prepend=np.uint64(0))),
-                        "taken": taken[which[used]].astype("<f4").tobytes(), "lower": lower[which[used]].astype("<f4").tobytes(),
-                        "needed": pack(number[at[entry] - a]), "needed_by": pack(need[entry] // len(words)), "times": pack(times[entry]),
-                    })
-            yield pa.RecordBatch.from_pylist(out, kinds)
-
-    kinds = pa.schema({
-        "part": pa.int32(), "chunk": pa.int64(), "rows": pa.list_(pa.struct({
+            need, times = np.unique(np.searchsorted(chunk.ends, backs, "right") * len(words) + chunk.first[chunk.pair[backs]], return_counts=True)
+            asked = np.zeros(len(words), bool)
+            asked[need % len(words)] = True
+            used = order[WORDS][(asked | (covered > 0))[order[WORDS]]]
+            place = np.cumsum(asked[order[WORDS]])[np.argsort(order[WORDS])] - 1  # among the sorted histories asked for
+            sent = cut(row["chunk"], WORDS, chunk.hashes[used], [left[used], covered[used]], asked[used])
+            rows = {
+                "row": range(len(chunk.ends)), "doc_id": row["doc_ids"], "learned": row["learned"], "n_tokens": row["lengths"],
+                "n_known": chunk.per_document(words[chunk.tokens] > 0).astype(int).tolist(),
+                "base_score": chunk.per_document(base[chunk.tokens]).tolist(), "score": chunk.per_document(score[chunk.pair]).tolist(),
+            }
+            own = {
+                "node": row["chunk"], "rows": [dict(zip(rows, x, strict=True)) for x in zip(*rows.values(), strict=True)],
+                "needed": pack(place[need % len(words)]), "needed_by": pack(need // len(words)), "times": pack(times),
+            }
+            yield pa.RecordBatch.from_pylist([own, *sent], kinds)
+
+    kinds = pa.schema([*PIECES, *pa.schema({
+        "rows": pa.list_(pa.struct({
             "row": pa.int32(), "doc_id": pa.int64(), "learned": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
             "base_score": pa.float64(), "score": pa.float64(),
-        })), **dict.fromkeys(("histories", "taken", "lower", "needed", "needed_by", "times"), pa.binary()),
-    })
-    answers = counts.where("chunk is not null").groupBy("chunk").agg(
-        F.collect_list(F.struct("kind", "part", "totals", "owned")).alias("answers")
-    )
-    found = stored(chunks.join(answers, "chunk").mapInArrow(scored, (
-        "part int, chunk long, rows array<struct<row: int, doc_id: long, learned: boolean, n_tokens: long, n_known: long, "
-        "base_score: double, score: double>>, histories binary, taken binary, lower binary, needed binary, needed_by binary, times binary"
+        })), "needed": pa.binary(), "needed_by": pa.binary(), "times": pa.binary(),
+    })])
+    found = stored(chunks.join(_by_node(counts), "chunk").mapInArrow(scored, (
+        f"{PIECE}, rows array<struct<row: int, doc_id: long, learned: boolean, n_tokens: long, n_known: long, "
+        "base_score: double, score: double>>, needed binary, needed_by binary, times binary"
     )), "scores")
+    histories = sums_by_key(found.where("slot is not null").select(*PIECES.names), nodes)
+
+    def backed_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores with the back-off weights of the histories whose next words were never seen after them."""
+        for row in _rows(batches):
+            scores = np.array([r["score"] for r in row["rows"]])
+            needed = unpack(row["needed"]).astype(np.int64)
+            if len(needed):
+                left, covered = _gathered(row["answers"], WORDS)
+                weight = np.log10((left + 1) / np.maximum(1 - covered, unknown))
+                scores += np.bincount(unpack(row["needed_by"]).astype(np.int64), weight[needed] * unpack(row["times"]), len(scores))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[name] for r in row["rows"]], kind) for name, kind in result.items()] + [pa.array(scores)], [*result, "score"]
+            )
 
-    def backed_off(rows: pd.DataFrame) -> pd.DataFrame:
-        histories = [np.cumsum(unpack(x), dtype=np.uint64) for x in rows.histories]
-        distinct, where = np.unique(np.concatenate(histories), return_inverse=True)
-        taken, lower = (
-            np.bincount(where, np.concatenate([np.frombuffer(x, "<f4") for x in rows[c]]), len(distinct)) for c in ("taken", "lower")
-        )
-        weight = np.log10(np.maximum(1 - taken, 1e-12) / np.maximum(1 - lower, 1e-12))[where]
-        out, start = [], 0
-        for chunk, size, needed, by, times in zip(rows.chunk, map(len, histories), rows.needed, rows.needed_by, rows.times, strict=True):
-            documents, doc = np.unique(unpack(by), return_inverse=True)
-            sums = np.bincount(doc, weight[start + unpack(needed).astype(np.int64)] * unpack(times), len(documents))
-            out.append(pd.DataFrame({"chunk": chunk, "row": documents.astype(np.int32), "score": sums}))
-            start += size
-        return pd.concat(out)
-
-    weights = found.where("part >= 0").groupBy("part").applyInPandas(backed_off, "chunk long, row int, score double")
-    rows = found.where("part < 0").select("chunk", F.explode("rows").alias("r")).select("chunk", "r.*")
-    names = ("doc_id", "learned", "n_tokens", "n_known", "base_score")
-    return rows.unionByName(weights, allowMissingColumns=True).groupBy("chunk", "row").agg(
-        *(F.max(c).alias(c) for c in names), F.sum("score").alias("score")
+    result = {"doc_id": pa.int64(), "learned": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64()}
+    documents = found.where("slot is null").select(F.col("node").alias("chunk"), "rows", "needed", "needed_by", "times")
+    return documents.join(_by_node(histories), "chunk", "left").mapInArrow(
+        backed_off, "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
     ).select("doc_id", "learned", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -276,3 +276,16 @@ def test_back_off_probabilities_equal_a_direct_evaluation(docs, empty):
         assert rows[i]["base_score"] == pytest.approx(sum(math.log10((one[w] + 1) / (total + len(one) + 1)) for w in words))
         assert (rows[i]["n_tokens"], rows[i]["n_known"], rows[i]["train_tokens"]) == (len(words), sum(w in one for w in words), total)
     assert language_model.log_probabilities(empty, F.lit(True)).count() == 0
+
+
+def test_text_scores_do_not_depend_on_the_levels_in_which_chunks_are_merged(docs, monkeypatch):
+    def scores():
+        found = language_model.log_probabilities(docs.repartition(7, "doc_id"), F.coalesce(F.col("doc_id") % 3 != 1, F.lit(False)))
+        return {r["doc_id"]: [r["score"], r["base_score"], r["n_known"]] for r in found.collect()}
+
+    at_once = scores()
+    monkeypatch.setattr(language_model, "FAN", 2)
+    in_levels = scores()
+    assert in_levels.keys() == at_once.keys()
+    for doc_id, values in at_once.items():
+        assert in_levels[doc_id] == pytest.approx(values)
