@@ -59,6 +59,7 @@ class Settings:
     rf_min_rows_per_leaf: int = 5
     logistic_inverse_strength: float = 0.1
     importance_repeats: int = 3
+    bootstrap_replicates: int = 1000
     seed: int = 42
     # Format of the source tables: "parquet", or "delimited" for the bank's text files.
     source_format: str = "parquet"

@@ -97,6 +97,7 @@ def _band_aggregates(band: str, lo: int, hi: int) -> list[Column]:
         a(F.min(F.when(bal, balance)), "balance_min"),
         a(F.max(F.when(bal, balance)), "balance_max"),
         a(F.max_by(F.when(bal, balance), F.when(bal, last_key)), "balance_last"),
+        a(F.max(F.when(bal, last_key)), "balance_key"),
         a(F.count_if(inb & (F.col("type") == CREDIT_TYPE)), "in_n"),
         a(F.sum(F.when(inb & (F.col("type") == CREDIT_TYPE), amount)), "in_sum"),
         a(F.count_if(inb & F.col("type").isin(*DEBIT_TYPES)), "out_n"),
@@ -328,12 +329,14 @@ def static_features(tables: BankTables, settings: Settings = DEFAULTS) -> DataFr
 # ------------------------------------------------------------- assembled --
 
 class FeaturePlan:
-    """The stages of the feature build for one data folder, built lazily once."""
+    """The stages of the feature build for one data folder, built lazily once.
 
-    def __init__(self, tables: BankTables, settings: Settings = DEFAULTS):
+    ``windows`` may hold window features that were built elsewhere."""
+
+    def __init__(self, tables: BankTables, settings: Settings = DEFAULTS, windows: DataFrame | None = None):
         self.tables = tables
         self.settings = settings
-        self._windows = None
+        self._windows = windows
         self._labels = None
         self._static = None
         self._dataset = None

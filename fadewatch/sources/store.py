@@ -131,6 +131,11 @@ class TableStore:
         versions = sorted((f.getPath().toString() for f in fs.listStatus(folder)), reverse=True)
         return next((v for v in versions if fs.exists(_file_system(self.spark, f"{v}/{SCHEMA_FILE}")[0])), None)
 
+    def names(self, name: str) -> list[str]:
+        """Tables in the folder of ``name``."""
+        folder, fs = _file_system(self.spark, self.path(name))
+        return [f"{name}/{f.getPath().getName()}" for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
     def write(self, df: DataFrame, name: str, partition_by: tuple = (), sort_within: tuple = ()) -> DataFrame:
         """Store ``df`` as the new version of table ``name`` and return a DataFrame reading it back."""
         if sort_within:
