@@ -23,10 +23,11 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the long lines that at least five of them share, save in one of them."""
-    kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return kept.select(*docs.columns)
+    texts = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    kept = line_dedup.apply_bitmaps(texts, line_dedup.keep_bitmaps(docs))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+               if "n_chars" in docs.columns else None}
+    return kept.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = simhash.near_duplicates(docs, shingle=3, radius=2).where("doc_id = component_id")
     kept = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
     key = ["doc_id", "text_hash"]
-    found = docs.withColumn("text_hash", F.xxhash64("text")).join(kept.hint("merge"), key, "left_semi").dropDuplicates(key)
-    return found.select(*docs.columns).union(docs.where("doc_id is null"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    found = rows.join(kept.hint("merge"), key, "left_semi").dropDuplicates(key)
+    return found.select("row.*").union(docs.where("doc_id is null"))
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
