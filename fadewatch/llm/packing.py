@@ -96,8 +96,8 @@ class Windows:
         # growth of the sum of squares for every level that has room; level 0 is a new window
         room = self.capacity - size
         growth = 2 * self.level[size:] + 2
-        growth[room] = 0 if room else growth[room]
         growth[0] -= 1
+        growth[room] = 1  # a full window is at no level
         here = self.level[: room + 1]
         growth[1:] -= 2 * here[1:]
         growth[1:][here[1:] == 0] = np.iinfo(np.int64).max

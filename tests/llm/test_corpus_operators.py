@@ -89,6 +89,21 @@ def test_packing_holds_every_id_once_and_pads_nothing(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_pieces_go_to_the_cheapest_fill_level():
+    draw, windows = np.random.default_rng(2), packing.Windows(24)
+    for _ in range(3000):
+        size, level = int(draw.integers(1, 24)), windows.level.copy()
+        costs = []
+        for fill in range(25 - size):
+            if fill == 0 or level[fill]:
+                after = level.copy()
+                after[fill] -= fill > 0
+                after[fill + size] += fill + size < 24
+                costs.append((after**2).sum())
+        windows.place((0, 0, b"1234" * size), size)
+        assert (windows.level**2).sum() == min(costs)
+
+
 def test_shared_lines_stay_in_the_largest_document_only(docs, empty):
     bitmaps = line_dedup.keep_bitmaps(docs)
     found = {r["doc_id"]: r for r in line_dedup.apply_bitmaps(docs, bitmaps).collect()}
