@@ -10,12 +10,12 @@ top-decile precision and lift with a deterministic tie order).
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict
 
 import numpy as np
-from pyspark.ml.classification import (
-    GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier,
-)
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,45 +49,56 @@ def random_forest(settings: Settings = DEFAULTS) -> RandomForestClassifier:
     )
 
 
-def logistic_regression(fit_weight_total: float, settings: Settings = DEFAULTS) -> LogisticRegression:
-    """L2 logistic regression minimising 0.5 |theta|^2 + C sum_i c_i loss_i, the
-    intercept penalised like the weights: Spark ML's objective
-    (1 / sum c) sum c_i loss_i + (lambda / 2) |theta|^2 is the same with
-    lambda = 1 / (C sum c) and the intercept as an input column."""
-    lam = 1.0 / (settings.logistic_inverse_strength * fit_weight_total)
-    return LogisticRegression(regParam=lam, elasticNetParam=0.0, standardization=False, fitIntercept=False,
-                              weightCol="weight", maxIter=1000, tol=1e-9, family="binomial")
-
-
 class PenalisedLogistic:
-    """Logistic regression whose intercept is penalised like the weights.
+    """Logistic regression with an L2 penalty on all coefficients, the intercept included.
 
-    Spark ML gives constant columns no weight, and the intercept is one.  So the
-    constant columns are joined into one of the same length, and that is rotated
-    by 45 degrees with a varying column.  A rotation leaves the penalty as it is;
-    afterwards the coefficients are turned back.
+    It minimises 0.5 |theta|^2 + C sum_i w_i loss_i by Newton steps.  Each is one pass
+    that adds up gradient and curvature, whose size depends on the number of
+    columns alone, and about ten of them reach the optimum.
     """
 
     def __init__(self, coefficients: list[float]):
         self.coefficients = coefficients  # the intercept comes last
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: Settings = DEFAULTS) -> PenalisedLogistic:
-        found = train.agg(F.sum("weight").alias("total"), Summarizer.metrics("min", "max").summary(F.col("features")).alias("s")).first()
-        low, high = found["s"]["min"].toArray(), found["s"]["max"].toArray()
-        constant = np.append(np.where(low == high, low, 0.0), 1.0)
-        length, varying = float(np.linalg.norm(constant)), int(np.argmax(low < high))
-        x, half = F.col("_x"), 0.5**0.5
-        columns = [F.lit(0.0) if low[i] == high[i] else x[i] for i in range(len(low))]
-        columns[varying] = (x[varying] + length) * half
-        rotated = train.withColumn("_x", vector_to_array("features")).withColumn(
-            "features", array_to_vector(F.array(*columns, (x[varying] - length) * half))
-        )
-        w = logistic_regression(found["total"] or 1.0, settings).fit(rotated.select("features", "label", "weight")).coefficients.toArray().copy()
-        together = (w[varying] - w[-1]) * half
-        w[varying] = (w[varying] + w[-1]) * half
-        w[-1] = 0.0
-        return cls((np.where(constant != 0, 0.0, w) + together * constant / length).tolist())
+    def fit(cls, train: DataFrame, settings: Settings = DEFAULTS, max_steps: int = 100) -> PenalisedLogistic:
+        rows = train.select(vector_to_array("features").alias("x"), "label", "weight")
+        first, strength = rows.first(), settings.logistic_inverse_strength
+        theta = np.zeros(len(first["x"]) + 1 if first else 1)
+        before, lowest = theta, np.inf
+        for _ in range(max_steps if first else 0):
+            loss, gradient, curvature = cls._sums(rows, theta)
+            value = 0.5 * theta @ theta + strength * loss
+            if value > lowest + 1e-12 * abs(lowest):
+                theta = (theta + before) / 2  # the step went too far
+                continue
+            step = np.linalg.solve(np.eye(len(theta)) + strength * curvature, theta + strength * gradient)
+            before, lowest, theta = theta, value, theta - step
+            if np.abs(step).max() < 1e-9:
+                break
+        return cls(theta.tolist())
+
+    @staticmethod
+    def _sums(rows: DataFrame, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Weighted loss at ``theta``, its gradient and its matrix of second derivatives."""
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(theta) + 1, len(theta)))
+            loss = 0.0
+            for batch in batches:
+                x = np.c_[batch["x"].flatten().to_numpy().reshape(len(batch), -1), np.ones(len(batch))]
+                label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
+                margin = x @ theta
+                p = (1 + np.tanh(margin / 2)) / 2
+                sums[:-1] += (x * (weight * p * (1 - p))[:, None]).T @ x
+                sums[-1] += (weight * (p - label)) @ x
+                loss += float(weight @ (np.logaddexp(0, margin) - label * margin))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(sums))), pa.array(np.c_[sums, np.full(len(sums), loss)].tolist())], ["line", "sums"]
+            )
+
+        lines = rows.mapInArrow(added, "line long, sums array<double>").groupBy("line").agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+        found = np.array([row["sums"].toArray() for row in lines.orderBy("line").collect()])  # one line per column
+        return found[0, -1], found[-1, :-1], found[:-1, :-1]
 
     def probability(self, features: Column) -> Column:
         *weights, intercept = self.coefficients
