@@ -65,6 +65,8 @@ class Settings:
     source_format: str = "parquet"
     # Late arrival tolerated by the streaming jobs.
     stream_lateness_days: int = 60
+    # Days without a customer operation that raise an alert.
+    silent_days: int = 30
     profile_features: tuple = field(
         default=(
             "cash_withdrawals_90d",

@@ -30,3 +30,15 @@ SELECT received_date, CAST(COUNT(*) AS BIGINT) AS deliveries, CAST(COUNT(*) FILT
        CAST(COALESCE(MAX(received_date - booking_date) FILTER (WHERE is_new AND booking_date < received_date), 0) AS INT) AS max_delay_days
 FROM d GROUP BY received_date
 """
+
+SILENT_ACCOUNT_ALERTS_SQL = f"""
+WITH b AS (SELECT DISTINCT trans_id, account_id, operation, {compact_date('date')} AS d FROM trans),
+o AS (SELECT account_id, d FROM b WHERE operation IN ('VYBER', 'PREVOD NA UCET', 'VYBER KARTOU', 'VKLAD')),
+days AS (SELECT DISTINCT account_id, d FROM o)
+SELECT account_id, d AS last_active_date, d + 30 AS alert_date, COUNT(*) FILTER (WHERE o.d2 BETWEEN d - 89 AND d) AS operations_90d,
+       MIN(o.d2) FILTER (WHERE o.d2 > d) AS resumed_date
+FROM days JOIN (SELECT account_id, d AS d2 FROM o) o USING (account_id)
+WHERE d + 30 <= (SELECT MAX(d) FROM b)
+GROUP BY account_id, d
+HAVING COUNT(*) FILTER (WHERE o.d2 BETWEEN d - 89 AND d) >= 4 AND COUNT(*) FILTER (WHERE o.d2 > d AND o.d2 <= d + 30) = 0
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fadewatch.sources.schemas import SCHEMAS
 from fadewatch.streaming.daily_activity import current_days, maintain_daily_activity
 from fadewatch.streaming.ingest import ingest
+from fadewatch.streaming.silence import silent_account_alerts_job
 
 
 def booking(tid, account, day, kind="PRIJEM", op="VKLAD", amount=100.0):
@@ -120,3 +121,28 @@ def test_labels_from_several_late_deliveries_equal_single_delivery(spark, data_r
     single = label_maturation_stream_job(spark, odd)
     assert streamed.count() == single.count()
     assert streamed.exceptAll(single).count() == 0 and single.exceptAll(streamed).count() == 0
+
+
+def test_silence_raises_alerts_and_late_bookings_withdraw_them(spark):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = dt.date(1997, 3, 1)
+
+    def alerts():
+        found = silent_account_alerts_job(spark, source, max_files_per_trigger=1).collect()
+        return {(r["account_id"], (r["last_active_date"] - start).days, r["operations_90d"], r["resumed_date"] and (r["resumed_date"] - start).days) for r in found}
+
+    def days(account, *offsets, first, op="VKLAD"):
+        return [booking(first + i, account, start + dt.timedelta(days=d), op=op) for i, d in enumerate(offsets)]
+
+    active = days(1, 0, 1, 2, 2, first=0) + days(2, 0, 3, first=10)  # account 2 has too few operations
+    write_file(spark, source, "trans_1.parquet", active)
+    write_file(spark, source, "trans_2.parquet", active[:2] + days(3, 31, first=20, op="PREVOD Z UCTU"))
+    assert alerts() == set()
+    write_file(spark, source, "trans_3.parquet", days(3, 32, first=30))  # only another account's booking moves time on
+    assert alerts() == {(1, 2, 4, None)}
+    write_file(spark, source, "trans_4.parquet", days(1, 40, first=40))
+    assert alerts() == {(1, 2, 4, 40)}
+    write_file(spark, source, "trans_5.parquet", days(1, 20, first=50))  # late: the silence never was
+    assert alerts() == set()
+    write_file(spark, source, "trans_6.parquet", days(3, 75, first=60))
+    assert alerts() == {(1, 40, 6, None)}
