@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fadewatch.plans import decisions, monitoring
 from fadewatch.plans.features import NUMERIC_FEATURES, feature_table
-from fadewatch.plans.importance import permuted_copies
+from fadewatch.plans.importance import one_to_one, permuted_copies
 from fadewatch.sources.tables import BankTables
 
 
@@ -121,3 +121,10 @@ def test_permuted_copies_are_permutations(spark):
 def test_bank_tables_read_declared_schema(spark, odd_dir):
     tables = BankTables(spark, odd_dir)
     assert tables.trans.schema["date"].dataType.simpleString() == "int"
+
+
+def test_values_move_one_to_one():
+    for n in (1, 2, 3, 12, 97, 1000):
+        moves = {tuple((a * p + b) % n for p in range(n)) for a, b in (one_to_one(n, str(key)) for key in range(20))}
+        assert all(sorted(m) == list(range(n)) for m in moves)
+        assert len(moves) > 1 or n < 3
