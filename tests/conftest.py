@@ -16,7 +16,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from fadewatch.session import build_session  # noqa: E402
+from fadewatch.session import build_session
 
 
 def _data_root() -> str:

@@ -47,7 +47,7 @@ def test_monthly_active_accounts_within_error(spark, odd_dir):
     assert exact
     for r in exact:
         assert got[r["month"]]["bookings"] == r["b"]
-        assert abs(got[r["month"]]["active_accounts"] - r["n"]) <= max(2, 0.03 * r["n"])
+        assert abs(got[r["month"]]["active_accounts"] - r["n"]) <= 0.02 * r["n"]
     months = sorted(got)
     assert all((b.year * 12 + b.month) - (a.year * 12 + a.month) == 1 for a, b in zip(months, months[1:]))
 

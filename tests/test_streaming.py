@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fadewatch.sources.schemas import SCHEMAS
 from fadewatch.streaming.daily_activity import current_days, maintain_daily_activity
+from fadewatch.streaming.deliveries import delivery_log, ingest_deliveries
 from fadewatch.streaming.ingest import ingest
 from fadewatch.streaming.silence import silent_account_alerts_job
 
@@ -146,3 +147,28 @@ def test_silence_raises_alerts_and_late_bookings_withdraw_them(spark):
     assert alerts() == set()
     write_file(spark, source, "trans_6.parquet", days(3, 75, first=60))
     assert alerts() == {(1, 40, 6, None)}
+
+
+def test_delivery_log_resumes_after_a_stop(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, table, ckpt = (os.path.join(work, d) for d in ("source", "table", "ckpt"))
+    os.makedirs(source)
+    trans = spark.createDataFrame([booking(i, 1, dt.date(1997, 3, i)) for i in (1, 2, 3)], SCHEMAS["trans"])
+
+    def arrive(name, *rows):
+        ids, trans_ids, received = zip(*rows, strict=True)
+        pq.write_table(pa.table({
+            "delivery_id": pa.array(ids, pa.int64()), "trans_id": pa.array(trans_ids, pa.int64()), "received": pa.array(received, pa.int32()),
+        }), os.path.join(source, f"delivery_{name}.parquet"))
+
+    def log():
+        ingest_deliveries(spark, source, table, ckpt, max_files_per_trigger=1)
+        rows = delivery_log(spark.read.parquet(table), trans).collect()
+        return {r["received_date"].day: (r["deliveries"], r["new_bookings"], r["repeated"], r["late_bookings"], r["max_delay_days"]) for r in rows}
+
+    arrive("1", (1, 1, 970301), (2, 2, 970302))
+    assert log() == {1: (1, 1, 0, 0, 0), 2: (1, 1, 0, 0, 0)}
+    arrive("2", (3, 1, 970305), (4, 3, 970305))
+    wanted = {1: (1, 1, 0, 0, 0), 2: (1, 1, 0, 0, 0), 5: (2, 1, 1, 1, 2)}
+    assert log() == wanted
+    assert log() == wanted  # nothing new has arrived
