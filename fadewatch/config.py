@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 # Operation codes of customer-initiated bookings (cash withdrawal, outgoing
 # transfer, card withdrawal, cash deposit), compared verbatim.
 CUSTOMER_OPERATIONS = ("VYBER", "PREVOD NA UCET", "VYBER KARTOU", "VKLAD")
+# The operation that standing orders are booked with.
+TRANSFER_OPERATION = "PREVOD NA UCET"
 # Every operation code the source system defines (the four above plus the
 # incoming transfer).
 KNOWN_OPERATIONS = ("VYBER", "VKLAD", "PREVOD NA UCET", "VYBER KARTOU", "PREVOD Z UCTU")

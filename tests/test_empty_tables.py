@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from fadewatch.plans import decisions, feature_jobs, monitoring, patterns, prep, products, profiling, quantiles, retention, statements
+from fadewatch.plans import alerts, blind_spots, decisions, feature_jobs, monitoring, patterns, prep, products, profiling, quantiles, retention, statements
 from fadewatch.sources import delimited, loading
 from fadewatch.sources.schemas import SCHEMAS
 from fadewatch.sources.store import TableStore
 
 JOBS = [
-    getattr(module, name) for module in (profiling, feature_jobs, prep, decisions, monitoring, patterns, products, quantiles, retention, statements, loading, delimited)
+    getattr(module, name) for module in (alerts, blind_spots, profiling, feature_jobs, prep, decisions, monitoring, patterns, products, quantiles, retention, statements, loading, delimited)
     for name in sorted(vars(module)) if name.endswith("_job") and getattr(module, name).__module__ == module.__name__
 ]
 

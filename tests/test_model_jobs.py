@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import os
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fadewatch.config import DEFAULTS
-from fadewatch.plans import feature_jobs, importance, models, outreach, reports
+from fadewatch.plans import alerts, feature_jobs, importance, models, monitoring, outreach, reports
 from fadewatch.plans.features import CATEGORICAL_FEATURES, FEATURES, feature_table
 from fadewatch.sources.delimited import write_delimited
 from fadewatch.sources.store import TableStore
@@ -90,6 +91,42 @@ def test_outreach_lists_every_account_of_the_latest_snapshot(spark, folder):
     assert store.read("outreach_list").count() == len(found)
 
 
+def test_backtest_replays_every_month_after_training(spark, folder):
+    found = outreach.outreach_backtest_job(spark, folder, FEW).toPandas().set_index("snapshot_date").sort_index()
+    rows = feature_table(spark, folder, FEW).select("snapshot_date", "target_disengaged").toPandas()
+    months = rows[rows.snapshot_date >= FEW.validation_start].groupby("snapshot_date").target_disengaged
+    assert found.accounts.to_dict() == months.size().to_dict() and found.positives.to_dict() == months.sum().to_dict()
+    for month, r in found.iterrows():
+        history = rows[rows.snapshot_date + dt.timedelta(FEW.outcome_days) <= month]
+        assert (r.training_rows, r.last_training_snapshot) == (len(history), history.snapshot_date.max())
+        assert r.precision == r.captured / r.contacted and r.captured <= min(r.positives, r.contacted)
+    latest = outreach.monthly_outreach_run_job(spark, folder, FEW).toPandas()
+    assert latest.contact.sum() == found.contacted[FEW.last_snapshot]
+
+
+def test_alerts_are_figures_outside_their_training_range(spark, folder):
+    found = alerts.monitoring_alerts_job(spark, folder, FEW).toPandas()
+    rows = feature_table(spark, folder, FEW).toPandas()
+    drift = monitoring.feature_drift_by_snapshot_job(spark, folder, FEW).toPandas().groupby("snapshot_date").psi.max()
+    missing = monitoring.feature_missingness_by_snapshot_job(spark, folder, FEW).toPandas()
+    rows["score"] = (rows.customer_tx_count_prevprev30d + 1) / (rows.customer_tx_count_30d + 1)
+    want = {}
+    for month, group in rows.groupby("snapshot_date"):
+        top = group.sort_values(["score", "account_id"], ascending=[False, True]).head(max(1, int(np.ceil(len(group) * 0.1))))
+        share = missing[(missing.snapshot_date == month) & (missing.window == "30d")].share_no_customer_ops.item()
+        for metric, value in {
+            "rows": len(group), "inactive_share": share, "largest_drift": drift[month], "mean_score": group.score.mean(),
+            "positive_rate": group.target_disengaged.mean(), "top_10_precision": top.target_disengaged.mean(),
+        }.items():
+            want[month, metric] = value
+    assert len(found) == 6 * (rows.snapshot_date[rows.split != "train"].nunique())
+    for r in found.itertuples():
+        trained = [v for (month, metric), v in want.items() if metric == r.metric and month < FEW.validation_start]
+        assert (r.value, r.baseline_low, r.baseline_high) == pytest.approx((want[r.snapshot_date, r.metric], min(trained), max(trained)))
+        assert r.alert == int(r.value < r.baseline_low or r.value > r.baseline_high)
+    assert TableStore(spark, folder, FEW).read("monitoring_report").count() == len(found)
+
+
 def test_features_from_text_files_equal_those_from_parquet(spark, folder, tmp_path):
     for name in ("trans", "account", "disp", "card", "loan"):
         write_delimited(BankTables(spark, folder)[name], f"{tmp_path}/{name}.csv")
