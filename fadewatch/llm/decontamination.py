@@ -5,6 +5,8 @@ benchmark item is cut into windows of consecutive words.  In each block, a
 window starts from the positions of its rarest word; the lists of its other
 words, shifted by their offsets, are intersected with it one after the other.
 All windows advance together, and most end at once because a word is missing.
+The items are dealt out in parts of bounded size, and every task holds the windows
+of one part against some blocks, so that no machine needs to hold all items.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from fadewatch.llm.tables import stored
 
 #: Characters of text in one block of the index, unless a single text is longer.
 BLOCK_CHARS = 4_000_000
-#: Bytes of benchmark text that are sent to the tasks at once; more is searched in several passes.
-ITEM_BYTES = 32_000_000
+#: Bytes of benchmark text in one part, unless a single item is longer.  A task looks for one part's windows.
+PART_BYTES = 2_000_000
 
 #: Digits, lower-cased letters and all bytes of non-ASCII characters stay; the rest separates words.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -145,21 +147,35 @@ def _matches(windows: Windows, row: dict, reach: int) -> tuple[np.ndarray, ...]:
     return alive[window[exact]], start[exact], alive[window], at
 
 
-def search_index(index: DataFrame, items: list[tuple[str, bytes]], size: int, reach: int) -> DataFrame:
-    """Per indexed document: ``block, row, doc_id, n_words, hits, phrase_items, near_items``.
+def in_parts(items: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct items in parts of about ``PART_BYTES``, and the number of parts.
+
+    Each part is one row (``part, items``) in a partition of its own.
+    """
+    known = items.where("item_id is not null and text is not null").selectExpr("cast(item_id as string) name", "cast(text as binary) text")
+    # An item without words, so that there is a part to compare with even if there are no items.
+    known = known.union(items.sparkSession.range(1).selectExpr("''", "X''")).distinct()
+    parts = known.agg(F.sum(F.length("text"))).first()[0] // PART_BYTES + 1
+    part = F.pmod(F.xxhash64("name", "text"), F.lit(parts)).alias("part")
+    return known.groupBy(part).agg(F.collect_list(F.struct("name", "text")).alias("items")).repartitionByRange(parts, "part"), parts
+
+
+def search_index(index: DataFrame, parts: DataFrame, size: int, reach: int) -> DataFrame:
+    """Per indexed document and part of the items: ``block, row, doc_id, n_words, hits, phrase_items, near_items``.
 
     ``hits`` are the positions of words inside a phrase match.
     """
-    windows = index.sparkSession.sparkContext.broadcast(Windows(items, size))
     kinds = pa.schema({
         "block": pa.string(), "row": pa.int32(), "doc_id": pa.int64(), "n_words": pa.int64(),
         "hits": pa.list_(pa.int32()), "phrase_items": pa.list_(pa.string()), "near_items": pa.list_(pa.string()),
     })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sought = windows.value
+        part = sought = None
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
+                if row["part"] != part:
+                    part, sought = row["part"], Windows([(item["name"], item["text"]) for item in row["items"]], size)
                 ends = np.frombuffer(row["ends"], "<u4").astype(np.int64)
                 starts = np.r_[0, ends[:-1]]
                 phrase, start, close, at = _matches(sought, row, reach)
@@ -184,7 +200,7 @@ def search_index(index: DataFrame, items: list[tuple[str, bytes]], size: int, re
                     **{k: [v.get(i, []) for i in range(len(ends))] for k, v in zip(kinds.names[4:], (hits, *found), strict=True)},
                 }, kinds)
 
-    return index.mapInArrow(run, (
+    return index.crossJoin(parts.hint("shuffle_replicate_nl")).mapInArrow(run, (
         "block string, row int, doc_id long, n_words long, hits array<int>, phrase_items array<string>, near_items array<string>"
     ))
 
@@ -202,21 +218,9 @@ def contamination(documents: DataFrame, items: DataFrame, size: int = 10, reach:
     tables give no documents, or documents without hits.
     """
     index = stored(build_index(documents), "positional-index")
-    passes, part, held = [], [], 0
-    for name, text in items.where("item_id is not null and text is not null").selectExpr(
-        "cast(item_id as string)", "cast(text as binary)"
-    ).toLocalIterator():
-        part.append((name, bytes(text)))
-        held += len(text)
-        if held >= ITEM_BYTES:
-            passes.append(search_index(index, part, size, reach))
-            part, held = [], 0
-    if part or not passes:
-        passes.append(search_index(index, part, size, reach))
-    found = passes[0]
-    if len(passes) > 1:
-        for more in passes[1:]:
-            found = found.union(more)
+    parts, n = in_parts(items)
+    found = search_index(index, parts, size, reach)
+    if n > 1:
         lists = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "phrase_items", "near_items")]
         found = found.groupBy("block", "row", "doc_id", "n_words").agg(*lists)
     return found.select(

@@ -137,6 +137,42 @@ def test_benchmark_windows_are_found_as_phrases_and_nearby(spark, empty):
     assert decontamination.contamination(empty, items).count() == 0
 
 
+def hits_by_brute_force(text, items, size):
+    """Words of ``text`` inside windows of ``items``, and the items they are from, by comparing every place."""
+    def words(t):
+        return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or ""))
+
+    found, hit, names = words(text), set(), set()
+    for name, item in items:
+        sought = words(item)
+        for at in range(max(1, len(sought) - size + 1) if sought else 0):
+            window = sought[at : at + size]
+            for start in range(len(found) - len(window) + 1):
+                if found[start : start + len(window)] == window:
+                    hit.update(range(start, start + len(window)))
+                    names.add(str(name))
+    return len(found), len(hit), sorted(names)
+
+
+@pytest.mark.parametrize("part_bytes", [200, 2_000_000])
+def test_hits_equal_a_comparison_of_every_place(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
+    rng = np.random.default_rng(9)
+    letters = ["a", "B", "é", "7", "a-b"]
+
+    def text(n):
+        return " ".join(letters[i] for i in rng.integers(0, len(letters), n))
+
+    texts = [text(n) for n in rng.integers(0, 60, 80)] + [None, "", text(3000)]
+    items = [(i, text(n)) for i, n in enumerate(rng.integers(0, 9, 60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"), size=5).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(len(texts)))
+    for r in found:
+        assert (r["n_words"], r["n_hit"], r["phrase_items"]) == hits_by_brute_force(texts[r["doc_id"]], items, 5)
+        assert set(r["phrase_items"]) <= set(r["near_items"])
+
+
 def test_phrases_longer_than_the_reach_are_found(spark):
     item = "rare two three four five six seven eight nine ten eleven twelve last"
     texts = [f"x {item} y", " ".join(item.split()[1:] * 2), f"{item.split()[0]} x {item[5:]}"]
