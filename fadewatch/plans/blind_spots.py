@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from fadewatch.plans.snapshots import booking_snapshot_pairs, booking_span
 from fadewatch.sources.tables import BankTables
 
 
+#: Bookings, and deliveries, that one task holds when they are joined.
+ROWS_PER_TASK = 500_000
+
+
 def standing_order_masking(operations: DataFrame, orders: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How many scored accounts per snapshot are kept eligible, or hidden as inactive, by standing orders.
 
@@ -69,5 +75,8 @@ def late_booking_impact_job(spark: SparkSession, data_dir: str, settings: Settin
     """Per snapshot, how far bookings that had not arrived by then distort who is scored and how."""
     t = BankTables(spark, data_dir, settings.source_format)
     start, _ = booking_span(settings)
-    bookings = distinct_booking_rows(t.trans, ("trans_id", "account_id", "operation"), start, settings.last_snapshot)
-    return late_booking_impact(bookings, t["delivery"], settings)
+    # Dealt out by the joined key before anything is grouped: more rows make more tasks, not larger ones.
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(max(t.trans.count(), t["delivery"].count()) / ROWS_PER_TASK))
+    trans, deliveries = (t[name].repartition(parts, "trans_id") for name in ("trans", "delivery"))
+    bookings = distinct_booking_rows(trans, ("trans_id", "account_id", "operation"), start, settings.last_snapshot)
+    return late_booking_impact(bookings, deliveries, settings)
