@@ -31,7 +31,7 @@ def store_by_account(store: TableStore, bookings: DataFrame, name: str, rows_per
     path = store.new_version(f"{name}/{buckets}")
     # Dealt out like the buckets, so that each is written by one task, into one file.
     rows.repartition(buckets, *KEYS).write.bucketBy(buckets, *KEYS).sortBy(*SORTED_BY).option("path", path).saveAsTable(_table(path))
-    store.finish(path, rows.schema)
+    store.finish(path, rows)
     return store.spark.table(_table(path))
 
 

@@ -30,7 +30,7 @@ def write_booking_layout(store: TableStore, bookings: DataFrame, name: str, rows
     laid.sortWithinPartitions(MONTH_COLUMN, "account_id", "booking_date").write.option(
         "maxRecordsPerFile", rows_per_file
     ).partitionBy(MONTH_COLUMN).parquet(path)
-    store.finish(path, with_month.schema)
+    store.finish(path, with_month)
     return stored_bookings(store, name)
 
 
