@@ -12,6 +12,7 @@ from test_worked_examples import bookings
 
 JOBS = (
     profiling.account_bookings_lookup_job,
+    decisions.action_summary_job,
 )
 
 
