@@ -13,6 +13,7 @@ from test_worked_examples import bookings
 JOBS = (
     profiling.account_bookings_lookup_job,
     decisions.action_summary_job,
+    decisions.average_precision_job,
 )
 
 
