@@ -14,6 +14,7 @@ JOBS = (
     profiling.account_bookings_lookup_job,
     decisions.action_summary_job,
     decisions.average_precision_job,
+    decisions.campaign_economics_job,
 )
 
 
