@@ -40,6 +40,13 @@ def test_job_needs_no_other_folder_than_the_warehouse(cluster, data_root, job):
     assert job(cluster, f"{data_root}/sf0.001").columns
 
 
+def test_economics_read_the_targeting_table_from_the_warehouse(cluster, tmp_path):
+    row = dict.fromkeys(reports.TARGETING_COLUMNS, 0.5)
+    TableStore(cluster, str(tmp_path)).write(cluster.createDataFrame([row]), reports.TARGETING_TABLE)
+    found = reports.campaign_economics_report_job(cluster, str(tmp_path)).collect()
+    assert [(r["expected_saved_per_contact"], r["break_even_retained_value"]) for r in found] == [(0.1, 20.0)]
+
+
 def test_tables_whose_files_stay_on_other_machines_are_not_taken_for_empty(cluster, tmp_path):
     store = TableStore(cluster, str(tmp_path))
     with pytest.raises(LostFilesError, match=STORE_CONF):
