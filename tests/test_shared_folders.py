@@ -15,6 +15,7 @@ JOBS = (
     decisions.action_summary_job,
     decisions.average_precision_job,
     decisions.campaign_economics_job,
+    models.baseline_logistic_coefficients_job,
 )
 
 
