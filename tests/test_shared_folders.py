@@ -16,6 +16,7 @@ JOBS = (
     decisions.average_precision_job,
     decisions.campaign_economics_job,
     models.baseline_logistic_coefficients_job,
+    prep.class_weights_job,
 )
 
 
