@@ -17,6 +17,7 @@ JOBS = (
     decisions.campaign_economics_job,
     models.baseline_logistic_coefficients_job,
     prep.class_weights_job,
+    models.baseline_logistic_evaluation_job,
 )
 
 
