@@ -18,6 +18,7 @@ JOBS = (
     models.baseline_logistic_coefficients_job,
     prep.class_weights_job,
     models.baseline_logistic_evaluation_job,
+    feature_jobs.dataset_summary_job,
 )
 
 
