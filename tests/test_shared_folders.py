@@ -19,6 +19,7 @@ JOBS = (
     prep.class_weights_job,
     models.baseline_logistic_evaluation_job,
     feature_jobs.dataset_summary_job,
+    delimited.delimited_roundtrip_job,
 )
 
 
