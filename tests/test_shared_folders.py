@@ -20,6 +20,7 @@ JOBS = (
     models.baseline_logistic_evaluation_job,
     feature_jobs.dataset_summary_job,
     delimited.delimited_roundtrip_job,
+    prep.category_vocabulary_job,
 )
 
 
