@@ -21,6 +21,7 @@ JOBS = (
     feature_jobs.dataset_summary_job,
     delimited.delimited_roundtrip_job,
     prep.category_vocabulary_job,
+    daily_activity.daily_account_activity_stream_job,
 )
 
 
