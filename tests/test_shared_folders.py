@@ -22,6 +22,7 @@ JOBS = (
     delimited.delimited_roundtrip_job,
     prep.category_vocabulary_job,
     daily_activity.daily_account_activity_stream_job,
+    deliveries.booking_delivery_log_job,
 )
 
 
