@@ -23,6 +23,7 @@ JOBS = (
     prep.category_vocabulary_job,
     daily_activity.daily_account_activity_stream_job,
     deliveries.booking_delivery_log_job,
+    feature_jobs.derived_trend_features_job,
 )
 
 
