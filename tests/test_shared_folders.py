@@ -24,6 +24,7 @@ JOBS = (
     daily_activity.daily_account_activity_stream_job,
     deliveries.booking_delivery_log_job,
     feature_jobs.derived_trend_features_job,
+    profiling.distinct_bookings_job,
 )
 
 
