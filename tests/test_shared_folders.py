@@ -25,6 +25,7 @@ JOBS = (
     deliveries.booking_delivery_log_job,
     feature_jobs.derived_trend_features_job,
     profiling.distinct_bookings_job,
+    feature_jobs.disengagement_labels_job,
 )
 
 
