@@ -26,6 +26,7 @@ JOBS = (
     feature_jobs.derived_trend_features_job,
     profiling.distinct_bookings_job,
     feature_jobs.disengagement_labels_job,
+    monitoring.district_disengagement_rates_job,
 )
 
 
