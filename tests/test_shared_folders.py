@@ -27,6 +27,7 @@ JOBS = (
     profiling.distinct_bookings_job,
     feature_jobs.disengagement_labels_job,
     monitoring.district_disengagement_rates_job,
+    monitoring.eligibility_funnel_job,
 )
 
 
