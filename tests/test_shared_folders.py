@@ -28,6 +28,7 @@ JOBS = (
     feature_jobs.disengagement_labels_job,
     monitoring.district_disengagement_rates_job,
     monitoring.eligibility_funnel_job,
+    feature_jobs.eligible_accounts_job,
 )
 
 
