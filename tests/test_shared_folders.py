@@ -29,6 +29,7 @@ JOBS = (
     monitoring.district_disengagement_rates_job,
     monitoring.eligibility_funnel_job,
     feature_jobs.eligible_accounts_job,
+    monitoring.feature_drift_by_snapshot_job,
 )
 
 
