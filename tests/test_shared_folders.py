@@ -30,6 +30,7 @@ JOBS = (
     monitoring.eligibility_funnel_job,
     feature_jobs.eligible_accounts_job,
     monitoring.feature_drift_by_snapshot_job,
+    feature_jobs.feature_dataset_job,
 )
 
 
