@@ -31,6 +31,7 @@ JOBS = (
     feature_jobs.eligible_accounts_job,
     monitoring.feature_drift_by_snapshot_job,
     feature_jobs.feature_dataset_job,
+    monitoring.feature_missingness_by_snapshot_job,
 )
 
 
