@@ -32,6 +32,7 @@ JOBS = (
     monitoring.feature_drift_by_snapshot_job,
     feature_jobs.feature_dataset_job,
     monitoring.feature_missingness_by_snapshot_job,
+    quantiles.feature_quantiles_by_period_job,
 )
 
 
