@@ -33,6 +33,7 @@ JOBS = (
     feature_jobs.feature_dataset_job,
     monitoring.feature_missingness_by_snapshot_job,
     quantiles.feature_quantiles_by_period_job,
+    monitoring.feature_stats_by_snapshot_job,
 )
 
 
