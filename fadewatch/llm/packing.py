@@ -13,33 +13,47 @@ bounded by the number of open windows.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-#: Words a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED = 800_000
+#: Words, and letter runs in them, that a worker remembers before it starts afresh (about 200 bytes each).
+REMEMBERED = 1_200_000
 #: Open windows of a task before they are topped up and closed.
 OPEN_WINDOWS = 4_096
 #: Spaces for str.split() that the vocabulary doesn't treat as space.
-ODD_SPACE = regex.compile("[\x1c-\x1f]")
-LATIN = regex.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+ODD_SPACE = re.compile("[\x1c-\x1f]")
+LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
+#: Letters with or without punctuation after them.
+PLAIN = re.compile(rf"([{LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 ID_BYTES = 4
 
 _vocabularies: dict[str, WordIds] = {}
 
 
-class WordIds:
-    """Token ids, as little-endian 32-bit bytes, under a vocabulary that drops white space.
+class PieceIds(dict):
+    """Token ids by piece: a run of letters or of punctuation, as the vocabulary spells it."""
+
+    def __init__(self, model):
+        self.model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes() if piece else b""
+        return ids
+
+
+class WordIds(dict):
+    """Token ids by word, as little-endian 32-bit bytes, under a vocabulary that drops white space.
 
     Tokens never span white space, so ids are looked up per word, and each
-    distinct word is tokenized once.
+    distinct word is tokenized once.  Punctuation after letters is a piece of
+    its own and case doesn't matter, so words of both share the ids of their pieces.
     """
 
     def __init__(self, path: str):
@@ -47,7 +61,8 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.pieces = PieceIds(self.tokenizer.model)
+        self.spelling = str.maketrans({c: self.spelled(c) for c in LETTERS})
 
     @classmethod
     def of(cls, path: str) -> WordIds:
@@ -56,31 +71,30 @@ class WordIds:
             _vocabularies[path] = cls(path)
         return _vocabularies[path]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def learn(self, words: set[str]) -> None:
-        """Add words; a full stop or comma after letters is a token of its own, and case doesn't matter."""
-        stems = {}
-        for word in words:
-            stem = word[:-1] if word[-1] in ".," else word
-            if stem.isascii() and stem.isalpha() or LATIN.fullmatch(stem):
-                stems[word] = stem.lower()
-        new = list({s for s in (*stems.values(), ".", ",") if s not in self.known} | (words - stems.keys()))
-        self.known.update(zip(new, self.encode(new), strict=True))
-        for word, stem in stems.items():
-            self.known[word] = self.known[stem] + (self.known[word[-1]] if word[-1] in ".," else b"")
+    def spelled(self, letter: str) -> str:
+        """The letter as the vocabulary's entries have it: in lower case, a character per byte."""
+        [(found, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
+        return found
+
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if plain := PLAIN.fullmatch(word):
+            letters, punctuation = plain.groups()
+            ids = self.pieces[letters.translate(self.spelling)] + self.pieces[punctuation]
+        else:
+            ids = self.encode(word)
+        self[word] = ids
+        return ids
 
     def ids(self, text: str) -> bytes:
         if ODD_SPACE.search(text):
-            return self.encode([text])[0]
-        words = text.split()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := set(words).difference(self.known):
-            self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+            return self.encode(text)
+        if len(self) + len(self.pieces) > REMEMBERED:
+            self.clear()
+            self.pieces.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 class Windows:

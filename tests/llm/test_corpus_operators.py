@@ -89,6 +89,15 @@ def test_packing_holds_every_id_once_and_pads_nothing(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_words_share_the_ids_of_their_letters_and_punctuation():
+    words = packing.WordIds(vocabulary("word_bpe_49k.json"))
+    text = "Été, ÉTÉ... été'& été ÿß_'' ßÿ\u0301 (été) it's l'été Été<|endoftext|> x<| d'' 3a {}~"
+    assert np.frombuffer(words.ids(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    words.pieces.clear()
+    words.ids("stone, Stone... STONE'& stone stone,")
+    assert set(words.pieces) == {"stone", ",", "...", "'&", ""}
+
+
 def test_pieces_go_to_the_cheapest_fill_level():
     draw, windows = np.random.default_rng(2), packing.Windows(24)
     for _ in range(3000):
